@@ -20,6 +20,7 @@ def spark():
                .appName("tunegrid-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.adaptive.enabled", "true")
                # A non-UTC session zone checks that results never depend on it.
                .config("spark.sql.session.timeZone", "Asia/Tokyo"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 
-from tunegrid.plans import catalog
+from tunegrid.plans import catalog, entities, observations, playlists, quality, watchlist
 
 JOBS = {
     "albums": catalog.albums_table,
@@ -21,6 +21,50 @@ JOBS = {
     "parse_release_date": catalog.parse_release_date,
     "parse_added_date": catalog.parse_added_date,
     "song_artist_credits": catalog.song_artist_credits,
+    "dedup_first_by_key": quality.dedup_first_by_key,
+    "duplicate_pages": quality.duplicate_pages,
+    "late_pages": quality.late_pages,
+    "run_page_completeness": quality.run_page_completeness,
+    "runs_daily_health": quality.runs_daily_health,
+    "added_at_anomalies": quality.added_at_anomalies,
+    "column_null_profile": quality.column_null_profile,
+    "album_conflicts": quality.album_conflicts,
+    "artist_name_variants": quality.artist_name_variants,
+    "assemble_documents": quality.assemble_documents,
+    "fetch_playlist_pages": quality.fetch_playlist_pages,
+    "incomplete_walks": quality.incomplete_walks,
+    "require_items_column": quality.require_items_column,
+    "playlist_summary": playlists.playlist_summary,
+    "playlist_membership": playlists.playlist_membership,
+    "explicit_share": playlists.explicit_share,
+    "curator_activity": playlists.curator_activity,
+    "curator_sessions": playlists.curator_sessions,
+    "playlist_growth": playlists.playlist_growth,
+    "release_to_add_lag": playlists.release_to_add_lag,
+    "top_songs_by_reach": playlists.top_songs_by_reach,
+    "top_artists_by_reach": playlists.top_artists_by_reach,
+    "approx_duration_quantiles": playlists.approx_duration_quantiles,
+    "playlist_diff": playlists.playlist_diff,
+    "playlist_churn_daily": playlists.playlist_churn_daily,
+    "popularity_history": observations.popularity_history,
+    "popularity_jumps": observations.popularity_jumps,
+    "artist_popularity_weekly": observations.artist_popularity_weekly,
+    "approx_distinct_songs_daily": observations.approx_distinct_songs_daily,
+    "approx_heavy_songs": observations.approx_heavy_songs,
+    "songs_scd2": observations.songs_scd2,
+    "songs_upsert": observations.songs_upsert,
+    "album_coverage": entities.album_coverage,
+    "album_type_year_rollup": entities.album_type_year_rollup,
+    "release_year_distribution": entities.release_year_distribution,
+    "popularity_rank_in_album": entities.popularity_rank_in_album,
+    "artist_stats": entities.artist_stats,
+    "duplicate_song_candidates": entities.duplicate_song_candidates,
+    "songs_resolved": entities.songs_resolved,
+    "artist_collab_edges": entities.artist_collab_edges,
+    "artist_components": entities.artist_components,
+    "artist_pagerank": entities.artist_pagerank,
+    "playlist_id_from_link": watchlist.playlist_id_from_link_job,
+    "watchlist_playlist_ids": watchlist.watchlist_playlist_ids,
 }
 
 

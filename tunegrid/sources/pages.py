@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegrid.operators import first_by_key, running_offsets
+from tunegrid.schema import require_columns
 
 ITEM_ORDER = ["run_id", "page_no", "idx"]
 
@@ -70,6 +71,7 @@ def page_items(first: DataFrame, positions: bool = False, keep=("playlist_id",))
     ``idx`` is the index within the page; with ``positions`` also ``pos``, the
     0-based index within the run across pages.
     """
+    require_columns(first, ["items"])
     cols = ["run_id", "page_no", *keep]
     src = first
     if positions:
