@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import sys
 
-from tunegrid.plans import catalog, entities, observations, playlists, quality, watchlist
+from tunegrid.plans import (catalog, entities, models, observations, playlists, publishing,
+                            quality, similarity, watchlist)
 
 JOBS = {
     "albums": catalog.albums_table,
@@ -65,6 +66,21 @@ JOBS = {
     "artist_pagerank": entities.artist_pagerank,
     "playlist_id_from_link": watchlist.playlist_id_from_link_job,
     "watchlist_playlist_ids": watchlist.watchlist_playlist_ids,
+    "fetch_normalize_publish": publishing.fetch_normalize_publish,
+    "snapshot_as_of": publishing.snapshot_as_of,
+    "publish_snapshots": publishing.publish_snapshots,
+    "snapshot_manifest": publishing.snapshot_manifest,
+    "land_raw_documents": publishing.land_raw_documents,
+    "write_table": publishing.write_table_job,
+    "write_ancient_dates": publishing.write_ancient_dates,
+    "read_landed_documents": publishing.read_landed_documents,
+    "landed_items": publishing.landed_items,
+    "normalize_landed_documents": publishing.normalize_landed_documents,
+    "similar_playlists_jaccard": similarity.similar_playlists_jaccard,
+    "similar_playlists_minhash": similarity.similar_playlists_minhash,
+    "song_cooccurrence": similarity.song_cooccurrence,
+    "track_recommendations": models.track_recommendations,
+    "song_clusters": models.song_clusters,
 }
 
 

@@ -26,41 +26,51 @@ SONG_PATHS = ["added_at", "track.id", "track.name", "track.duration_ms", "track.
 ALL_PATHS = sorted(set(ALBUM_PATHS + ARTIST_PATHS + SONG_PATHS))
 
 
-def _ordered(items: DataFrame, order: Sequence[str], fields) -> DataFrame:
-    require_columns(items, ["item", *order])
-    return items.select(F.struct(*order).alias("__order"), *fields)
+def _ordered(items: DataFrame, order: Sequence[str], fields, by: Sequence[str] = ()) -> DataFrame:
+    require_columns(items, ["item", *order, *by])
+    return items.select(*by, F.struct(*order).alias("__order"), *fields)
 
 
-def build_albums(items: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per album id (one NULL-id row when an item lacks a track or album id)."""
-    rows = _ordered(items, order, album_fields(F.col("item")))
-    return first_by_key(rows, ["album_id"], ["__order"]).drop("__order")
+def build_albums(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per album id (one NULL-id row when an item lacks a track or album id).
+
+    With ``by`` (e.g. a snapshot id) the table is built independently per value.
+    """
+    rows = _ordered(items, order, album_fields(F.col("item")), by)
+    return first_by_key(rows, [*by, "album_id"], ["__order"]).drop("__order")
 
 
-def credits(items: DataFrame, order: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def credits(items: DataFrame, order: Sequence[str], keep_empty: bool = False,
+            by: Sequence[str] = ()) -> DataFrame:
     """One row per credited artist: order columns, ``credit_pos``, ``credit`` struct.
 
     With ``keep_empty`` an item whose list is NULL or empty (or whose track is
     NULL) gives one row with NULL ``credit_pos`` and ``credit``.
     """
-    require_columns(items, ["item", *order])
+    require_columns(items, ["item", *order, *by])
     gen = F.posexplode_outer if keep_empty else F.posexplode
-    return items.select(*order, gen(F.col("item")["track"]["artists"]).alias("credit_pos", "credit"))
+    return items.select(*by, *order,
+                        gen(F.col("item")["track"]["artists"]).alias("credit_pos", "credit"))
 
 
-def build_artists(items: DataFrame, order: Sequence[str]) -> DataFrame:
+def build_artists(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL artist id credited at any position."""
-    rows = credits(items, order).where(F.col("credit")["id"].isNotNull())
-    rows = rows.select(F.struct(*order, "credit_pos").alias("__order"),
+    rows = credits(items, order, by=by).where(F.col("credit")["id"].isNotNull())
+    rows = rows.select(*by, F.struct(*order, "credit_pos").alias("__order"),
                        *artist_fields(F.col("credit")))
-    return first_by_key(rows, ["artist_id"], ["__order"]).drop("__order")
+    return first_by_key(rows, [*by, "artist_id"], ["__order"]).drop("__order")
 
 
-def build_songs(items: DataFrame, order: Sequence[str]) -> DataFrame:
+def build_songs(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL track id, with its album and lead artist."""
     rows = _ordered(items.where(F.col("item")["track"]["id"].isNotNull()), order,
-                    song_fields(F.col("item")))
-    return first_by_key(rows, ["song_id"], ["__order"]).drop("__order")
+                    song_fields(F.col("item")), by)
+    return first_by_key(rows, [*by, "song_id"], ["__order"]).drop("__order")
+
+
+def build_tables(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> dict:
+    """All three tables from one items DataFrame (persist it first if it is costly)."""
+    return {name: build(items, order, by) for name, build in BUILDERS.items()}
 
 
 BUILDERS = {"albums": build_albums, "artists": build_artists, "songs": build_songs}
