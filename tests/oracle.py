@@ -22,7 +22,7 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         delta = v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+        return str((delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     s = str(v)

@@ -35,6 +35,7 @@ JOBS = {
     "fetch_playlist_pages": quality.fetch_playlist_pages,
     "incomplete_walks": quality.incomplete_walks,
     "require_items_column": quality.require_items_column,
+    "pipeline_skipped_runs": publishing.pipeline_skipped_runs,
     "playlist_summary": playlists.playlist_summary,
     "playlist_membership": playlists.playlist_membership,
     "explicit_share": playlists.explicit_share,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunegrid.functions.dates import parse_date_text, parse_instant, utc_date
 from tunegrid.functions.items import lead_artist_id
-from tunegrid.sources.pages import first_copies, latest_complete_runs, page_items, run_walks
+from tunegrid.sources.pages import current_items, first_copies_of, page_items, walks_of
 from tunegrid.sources.tables import read_pages, read_runs
 
 
@@ -21,11 +21,8 @@ def _count_if(cond) -> F.Column:
 
 def _current(spark: SparkSession, tables_dir: str, paths, positions: bool = False):
     """(chosen runs, their items) for the latest complete run of every playlist."""
-    first = first_copies(read_pages(spark, tables_dir, paths))
-    chosen = latest_complete_runs(run_walks(first), read_runs(spark, tables_dir))
-    items = page_items(first.join(chosen.select("run_id"), "run_id", "left_semi"),
-                       positions=positions)
-    return chosen, items
+    return current_items(read_pages(spark, tables_dir, paths), read_runs(spark, tables_dir),
+                         positions=positions)
 
 
 def playlist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,14 +173,14 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str,
 
 def _complete_run_sets(spark: SparkSession, tables_dir: str):
     """(consecutive complete-run pairs per playlist, distinct (run_id, track_id) of those runs)."""
-    first = first_copies(read_pages(spark, tables_dir, ["track.id"]))
+    pages = read_pages(spark, tables_dir, ["track.id"])
     runs = read_runs(spark, tables_dir).select("run_id", "started_at")
-    done = run_walks(first).where("complete").select("run_id", "playlist_id").join(runs, "run_id")
+    done = walks_of(pages).where("complete").select("run_id", "playlist_id").join(runs, "run_id")
     w = Window.partitionBy("playlist_id").orderBy("started_at", "run_id")
     pairs = done.select("playlist_id", "run_id", "started_at",
                         F.lag("run_id").over(w).alias("prev_run_id")).where(
         "prev_run_id IS NOT NULL")
-    sets = page_items(first.join(done.select("run_id"), "run_id", "left_semi"), keep=()).select(
+    sets = page_items(first_copies_of(pages, done), keep=()).select(
         "run_id", F.col("item")["track"]["id"].alias("track_id")).where(
         "track_id IS NOT NULL").distinct()
     return pairs, sets

@@ -23,7 +23,7 @@ from tunegrid.session import work_dir
 from tunegrid.sinks import landing, publish as P
 from tunegrid.sinks.tables import read_written, write_parquet_dates, write_table
 from tunegrid.sources import landed as L
-from tunegrid.sources.pages import first_copies, run_walks
+from tunegrid.sources.pages import first_copies_of, walks_of
 from tunegrid.sources.tables import read_pages, read_runs, read_table
 
 DAY_MS = 86_400_000
@@ -73,10 +73,9 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     one snapshot, built independently of every other snapshot. Re-running
     replaces exactly the snapshots it publishes.
     """
-    first = first_copies(pages)
-    walks = run_walks(first)
+    walks = walks_of(pages)
     good = walks.where("complete").select("run_id").join(runs.select("run_id"), "run_id")
-    docs = assemble(first.join(good, "run_id", "left_semi"), runs)
+    docs = assemble(first_copies_of(pages, good), runs)
     docs = docs.withColumn("stamp", utc_stamp(F.col("started_at")))
     landing_dir = landing.land_documents(docs, f"{root}/landing")
 
@@ -161,10 +160,10 @@ def snapshot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every complete recorded run as raw JSON and check the read-back items."""
-    first = first_copies(read_pages(spark, tables_dir))
+    pages = read_pages(spark, tables_dir)
     runs = read_runs(spark, tables_dir)
-    good = run_walks(first).where("complete").select("run_id")
-    docs = assemble(first.join(good, "run_id", "left_semi"), runs).withColumn(
+    good = walks_of(pages).where("complete").select("run_id")
+    docs = assemble(first_copies_of(pages, good), runs).withColumn(
         "stamp", utc_stamp(F.col("started_at")))
     landing_dir = landing.land_documents(docs, f"{work_dir(spark, 'land_raw_documents')}/landing")
     keys = T.StructType([T.StructField("run_id", T.LongType()),
@@ -245,3 +244,8 @@ def normalize_landed_documents(spark: SparkSession, tables_dir: str) -> DataFram
     parts = [B.as_entities(n, spark.read.schema(S.ENTITY_SCHEMAS[n]).parquet(paths[n]))
              for n in B.BUILDERS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def pipeline_skipped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the pipeline would not publish, with the reason."""
+    return skipped_runs(walks_of(read_pages(spark, tables_dir)), read_runs(spark, tables_dir))

@@ -13,7 +13,7 @@ from tunegrid.functions.dates import parse_date_text, parse_instant, utc_date
 from tunegrid.functions.items import lead_artist_id
 from tunegrid.functions.text import normalised_text
 from tunegrid.schema import missing_columns
-from tunegrid.sources.pages import first_copies, page_items, run_walks
+from tunegrid.sources.pages import first_copies, first_copies_of, page_items, run_walks, walks_of
 from tunegrid.sources.tables import read_pages, read_runs, table_path
 
 # Reading one small leaf of every item is enough to know each array's length.
@@ -218,9 +218,9 @@ def fetch_playlist_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     :func:`incomplete_walks` reports the runs left out.
     """
-    first = first_copies(read_pages(spark, tables_dir, ["added_at", "track.id"]))
-    complete = run_walks(first).where("complete").select("run_id")
-    items = page_items(first.join(complete, "run_id", "left_semi"), positions=True)
+    pages = read_pages(spark, tables_dir, ["added_at", "track.id"])
+    complete = walks_of(pages).where("complete").select("run_id")
+    items = page_items(first_copies_of(pages, complete), positions=True)
     return items.select("run_id", "playlist_id", "page_no", "pos",
                         F.col("item")["added_at"].alias("added_at"),
                         F.col("item")["track"]["id"].alias("track_id"))

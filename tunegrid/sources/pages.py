@@ -40,8 +40,10 @@ def run_walks(first: DataFrame) -> DataFrame:
     """Per run: playlist_id, pages, last_page, item_count and whether the walk is complete.
 
     One aggregate over the de-duplicated page headers; partial aggregation
-    keeps even a run with a huge number of pages off a single task.
+    keeps even a run with a huge number of pages off a single task. Without
+    an ``items`` column, item_count is NULL.
     """
+    items = F.col("items") if "items" in first.columns else F.lit(None).cast("array<int>")
     return first.groupBy("run_id").agg(
         F.min("playlist_id").alias("playlist_id"),
         F.count(F.lit(1)).alias("pages"),
@@ -49,7 +51,8 @@ def run_walks(first: DataFrame) -> DataFrame:
         F.max("page_no").alias("last_page"),
         F.sum(F.when(F.col("next_url").isNull(), 1).otherwise(0)).alias("__ends"),
         F.max(F.when(F.col("next_url").isNull(), F.col("page_no"))).alias("__end_page"),
-        F.sum(item_count(F.col("items"))).alias("item_count"),
+        F.sum(item_count(items) if "items" in first.columns else F.lit(None).cast("bigint"))
+        .alias("item_count"),
     ).select(
         "run_id", "playlist_id", "pages", "last_page", "item_count",
         ((F.col("__first_page") == 0)
@@ -83,6 +86,21 @@ def page_items(first: DataFrame, positions: bool = False, keep=("playlist_id",))
     return out
 
 
+def walks_of(pages: DataFrame) -> DataFrame:
+    """Walk status of every run from the page headers alone (``items`` is not read)."""
+    return run_walks(first_copies(pages.drop("items")))
+
+
+def first_copies_of(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Earliest page copies of the runs in ``run_ids`` only.
+
+    The runs are selected before the de-duplicating shuffle, so only their
+    pages travel through it; a shuffled semi-join on ``run_id`` already
+    clusters the pages as the de-duplication needs.
+    """
+    return first_copies(pages.join(run_ids.select("run_id"), "run_id", "left_semi"))
+
+
 def latest_complete_runs(walks: DataFrame, runs: DataFrame) -> DataFrame:
     """Per playlist_id, its latest complete run: greatest started_at, then greatest run_id.
 
@@ -95,10 +113,10 @@ def latest_complete_runs(walks: DataFrame, runs: DataFrame) -> DataFrame:
     ).select("playlist_id", "r.run_id", "r.started_at")
 
 
-def current_items(first: DataFrame, runs: DataFrame, positions: bool = False) -> DataFrame:
-    """Items of each playlist's latest complete run (``page_items`` columns)."""
-    chosen = latest_complete_runs(run_walks(first), runs).select("run_id")
-    return page_items(first.join(chosen, "run_id", "left_semi"), positions=positions)
+def current_items(pages: DataFrame, runs: DataFrame, positions: bool = False):
+    """(chosen runs, items) of each playlist's latest complete run."""
+    chosen = latest_complete_runs(walks_of(pages), runs)
+    return chosen, page_items(first_copies_of(pages, chosen), positions=positions)
 
 
 def observed_items(first: DataFrame, runs: DataFrame, positions: bool = False) -> DataFrame:
