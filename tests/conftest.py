@@ -41,6 +41,11 @@ def sf0001() -> str:
     return os.path.join(tables_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(tables_root(), "odd")
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

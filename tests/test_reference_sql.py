@@ -19,3 +19,10 @@ def test_matches_reference(spark, sf001, name):
 def test_tables_small_scale(spark, sf0001, name):
     df = JOBS[name](spark, sf0001)
     assert_same(df, sf0001, reference_sql.load(name))
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_matches_reference_on_odd_rows(spark, odd, name):
+    """The same comparison on tables full of NULLs, repeated rows and repeated keys."""
+    df = JOBS[name](spark, odd)
+    assert_same(df, odd, reference_sql.load(name))
