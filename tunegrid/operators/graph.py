@@ -57,13 +57,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
 
 
 def pagerank(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-10, max_steps: int = 10_000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, check_every: int = 10,
+             max_steps: int = 10_000) -> DataFrame:
     """``(node, score)``: weighted PageRank on an undirected graph given as edges.
 
     Each edge links both ways; a node passes its score to its neighbours in
     proportion to edge weight. Teleport is uniform, scores sum to 1, and the
     loop stops once no score changes by ``tol`` or more in one step. Nodes are
     the edge endpoints, so every node has an edge and none is dangling.
+
+    Steps are chained lazily, ``check_every`` at a time: each step reads the
+    previous scores once, so the plan grows by one join per step, and the last
+    step of each group is compared with the one before it and checkpointed,
+    which runs the whole group as one job and cuts the plan.
     """
     adj = _both_ways(edges, a, b, weight).groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = adj.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -73,11 +79,18 @@ def pagerank(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "w",
     base = (1.0 - damping) / n
     scores = share.select(F.col("src").alias("node")).distinct().select(
         "node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for _ in range(max_steps):
-        passed = share.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+
+    def step(current: DataFrame) -> DataFrame:
+        passed = share.join(current.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        nxt = passed.select(F.col("dst").alias("node"),
-                            (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("score"))
+        return passed.select(F.col("dst").alias("node"),
+                             (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("score"))
+
+    for done in range(1, max_steps + 1):
+        nxt = step(scores)
+        if done % check_every:
+            scores = nxt
+            continue
         nxt = nxt.join(scores.withColumnRenamed("score", "old"), "node").select(
             "node", "score", F.abs(F.col("score") - F.col("old")).alias("delta"))
         nxt = nxt.checkpoint(eager=True)
