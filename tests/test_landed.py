@@ -104,3 +104,24 @@ def test_fetch_failure_fails_the_job(spark):
     ids = spark.createDataFrame([("p1",)], "playlist_id string")
     with pytest.raises(Exception, match="API error"):
         fetch_pages(ids, lambda: FakeClient(fail_on=("p1", 2))).collect()
+
+
+def test_live_run_publishes_fetched_playlists(spark, scratch):
+    from tunegrid.plans.publishing import published_entities, run_live
+
+    ids = spark.createDataFrame([("p1",), ("p2",)], "playlist_id string")
+    result = run_live(spark, ids, FakeClient, f"{scratch}/live", parallelism=2)
+    assert len(result.snapshots) == 1
+    songs = published_entities(spark, result.publish_root).where("table_name = 'songs'")
+    assert sorted(r.entity_id for r in songs.collect()) == ["a", "b", "c", "d"]
+    assert result.skipped.count() == 0
+
+
+def test_normalize_files(spark, scratch):
+    from tunegrid.plans.publishing import normalize_files
+
+    folder = f"{scratch}/docs"
+    spark.createDataFrame([(DOCS[0][2],)], "value string").coalesce(1).write.text(folder)
+    out = normalize_files(spark, folder, "document", f"{scratch}/tables")
+    assert spark.read.parquet(out["songs"]).first().song_id == "t1"
+    assert spark.read.parquet(out["albums"]).count() == 1

@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tunegrid.operators import first_by_key, running_offsets
 from tunegrid.operators.graph import connected_components, pagerank

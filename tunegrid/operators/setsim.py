@@ -22,9 +22,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunegrid.operators.ids import dense_ids
+from tunegrid.operators.offsets import running_offsets
+
 
 def _elements(elements: DataFrame, set_col: str, elem_col: str, min_size: int) -> DataFrame:
     e = elements.select(F.col(set_col).alias("s"), F.col(elem_col).alias("x")).where(
@@ -55,15 +58,18 @@ def similar_pairs(elements: DataFrame, set_col: str, elem_col: str,
 
     Give ``min_jaccard`` (a Jaccard similarity in (0, 1]) or ``min_overlap``
     (a count of shared elements). Sets smaller than ``min_size`` are ignored.
-    Ranking a set's elements is one window per set: a set is one playlist (or
-    one song's playlists), sorted by a spillable sort.
+    An element's rank inside its set is counted with a global dense rank of
+    the elements and blocked running counts, so even a set holding most
+    elements (a song in every playlist) is never sorted whole in one task.
     """
     if (min_jaccard is None) == (min_overlap is None):
         raise ValueError("give exactly one of min_jaccard and min_overlap")
     e = _elements(elements, set_col, elem_col, min_size)
     freq = e.groupBy("x").agg(F.count(F.lit(1)).alias("f"))
-    ranked = e.join(freq, "x").withColumn(
-        "r", F.row_number().over(Window.partitionBy("s").orderBy("f", "x")))
+    # Global order of elements: rarest first, ties by element.
+    order = dense_ids(freq, "x", out="g", order=["f"])
+    ranked = running_offsets(e.join(order, "x").withColumn("__one", F.lit(1)), "s", "g", "__one",
+                             out="r0").withColumn("r", F.col("r0") + 1)
     if min_jaccard is not None:
         # Smallest overlap a set of size n can have with a set at Jaccard >= t is ceil(t*n).
         need = F.ceil(F.col("n") * F.lit(min_jaccard) - F.lit(1e-9))

@@ -1,0 +1 @@
+"""Jobs over the service's tables: builders, quality checks, analytics, models, publishing."""

@@ -19,7 +19,7 @@ from tunegrid.sources.tables import read_pages
 def canonical_items(spark: SparkSession, tables_dir: str, item_paths=None,
                     positions: bool = False) -> DataFrame:
     """Items of all runs from the earliest copy of every page (see ``sources.pages``)."""
-    first = first_copies(read_pages(spark, tables_dir, item_paths))
+    first = first_copies(read_pages(spark, tables_dir, item_paths), columns=["items"])
     return page_items(first, positions=positions)
 
 

@@ -20,7 +20,7 @@ from tunegrid.sources.tables import read_pages, read_runs
 
 def observations(spark: SparkSession, tables_dir: str, paths) -> DataFrame:
     """Items of all recorded runs with ``started_at`` and UTC ``day``."""
-    first = first_copies(read_pages(spark, tables_dir, paths))
+    first = first_copies(read_pages(spark, tables_dir, paths), columns=["items"])
     return observed_items(first, read_runs(spark, tables_dir))
 
 

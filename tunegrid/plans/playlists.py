@@ -91,9 +91,10 @@ SESSION_GAP = "30 minutes"
 def curator_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's additions split into sessions by gaps longer than thirty minutes.
 
-    ``session_window`` merges sessions inside each partition before the
-    shuffle, so a very active user is not sorted whole in one task. A gap of
-    exactly thirty minutes keeps the session open: the window is one
+    ``session_window`` shuffles by user, sorts and merges sessions in one
+    streaming pass whose sort spills to disk, so memory stays bounded even for
+    a very active user (whose additions are one task's sorted stream). A gap
+    of exactly thirty minutes keeps the session open: the window is one
     microsecond (the timestamp resolution) longer than the gap.
     """
     _, items = _current(spark, tables_dir, ["added_at", "added_by.id"])
@@ -180,7 +181,7 @@ def _complete_run_sets(spark: SparkSession, tables_dir: str):
     pairs = done.select("playlist_id", "run_id", "started_at",
                         F.lag("run_id").over(w).alias("prev_run_id")).where(
         "prev_run_id IS NOT NULL")
-    sets = page_items(first_copies_of(pages, done), keep=()).select(
+    sets = page_items(first_copies_of(pages, done)).select(
         "run_id", F.col("item")["track"]["id"].alias("track_id")).where(
         "track_id IS NOT NULL").distinct()
     return pairs, sets

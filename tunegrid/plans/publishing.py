@@ -96,6 +96,35 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
                           skipped_runs(walks, runs), P.manifest(spark, publish_root))
 
 
+def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root: str,
+             parallelism: int | None = None) -> PipelineResult:
+    """Fetch the playlists from the API now, record the pages, then run the pipeline.
+
+    Pages are written to ``<root>/pages`` before anything reads them, so the
+    API is walked exactly once; each playlist's walk is one run, started at
+    the time this run began.
+    """
+    from tunegrid.sources.fetch import fetch_pages, parse_fetched
+
+    started = spark.range(1).select(F.current_timestamp().alias("t")).first().t
+    fetched = parse_fetched(fetch_pages(playlist_ids, client_factory, parallelism))
+    run_id = F.abs(F.xxhash64("playlist_id", F.lit(started.isoformat())))
+    pages = fetched.withColumn("run_id", run_id).select(
+        "run_id", "playlist_id", "page_no", F.lit(None).cast("bigint").alias("item_offset"),
+        F.lit(None).cast("int").alias("page_limit"), F.lit(None).cast("bigint").alias("total"),
+        "next_url", "fetched_at", "items")
+    pages.write.mode("overwrite").parquet(f"{root}/pages")
+    recorded = spark.read.schema(S.API_PAGES).parquet(f"{root}/pages")
+    runs = recorded.select("run_id", "playlist_id").distinct().select(
+        "run_id", F.lit(None).cast("bigint").alias("link_id"),
+        F.col("playlist_id").alias("playlist_link"), F.lit("scheduled").alias("trigger_kind"),
+        F.lit(started).cast("timestamp").alias("started_at"),
+        F.current_timestamp().alias("finished_at"), F.lit("succeeded").alias("status"),
+        F.lit(None).cast("int").alias("page_size"), F.lit(None).cast("string").alias(
+            "error_message"))
+    return run_pipeline(spark, recorded, runs, root)
+
+
 def published_entities(spark: SparkSession, root: str, snapshots=None) -> DataFrame:
     """``(snapshot_ms, table_name, entity_id, entity_name)`` of published snapshots."""
     parts = [B.as_entities(name, P.read_published(spark, root, name), extra=["snapshot_ms"])
@@ -237,6 +266,19 @@ def normalize_documents(spark: SparkSession, landed: DataFrame, out_dir: str) ->
     return paths
 
 
+def normalize_files(spark: SparkSession, paths, layout: str, out_dir: str) -> dict[str, str]:
+    """Read landed document files (``layout`` as in ``read_document_files``) and write
+    the three tables under ``out_dir``; a malformed file fails the run."""
+    docs = L.read_document_files(spark, paths, layout)
+    items = docs.select("file_path", F.posexplode("items").alias("pos", "item")).persist()
+    paths_out = {}
+    for name, df in B.build_tables(items, ["file_path", "pos"]).items():
+        paths_out[name] = write_table(df.select(*S.ENTITY_SCHEMAS[name].fieldNames()), out_dir,
+                                      name)
+    items.unpersist()
+    return paths_out
+
+
 def normalize_landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise the landed files into the three tables; rows read back as (table, id, name)."""
     landed = read_table(spark, tables_dir, "landed_files")

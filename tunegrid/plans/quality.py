@@ -26,7 +26,8 @@ def _count_if(cond) -> F.Column:
 
 def dedup_first_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (run_id, page_no): its earliest copy, its length and how many copies exist."""
-    first = first_copies(read_pages(spark, tables_dir, SIZE_ONLY), count_as="copies")
+    first = first_copies(read_pages(spark, tables_dir, SIZE_ONLY), count_as="copies",
+                         columns=["items"])
     return first.select("run_id", "page_no", "fetched_at",
                         F.array_size("items").alias("item_count"), "copies")
 
@@ -119,7 +120,7 @@ def runs_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def added_at_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: entries whose add time is missing, unparsable, the 1970 placeholder or future."""
-    first = first_copies(read_pages(spark, tables_dir, ["added_at"]))
+    first = first_copies(read_pages(spark, tables_dir, ["added_at"]), columns=["items"])
     items = page_items(first, keep=("fetched_at",))
     text = F.col("item")["added_at"]
     instant = parse_instant(text)
@@ -140,7 +141,7 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many items miss each field, over all items of all runs."""
     paths = ["added_at", "track.id", "track.album.id", "track.album.release_date",
              "track.artists.id"]
-    items = page_items(first_copies(read_pages(spark, tables_dir, paths)), keep=())
+    items = page_items(first_copies(read_pages(spark, tables_dir, paths), columns=["items"]))
     item = F.col("item")
     track = item["track"]
     checks = {
@@ -165,7 +166,7 @@ def album_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album ids whose items disagree on name, release-date text or track count."""
     paths = ["track.album.id", "track.album.name", "track.album.release_date",
              "track.album.total_tracks"]
-    items = page_items(first_copies(read_pages(spark, tables_dir, paths)), keep=())
+    items = page_items(first_copies(read_pages(spark, tables_dir, paths), columns=["items"]))
     album = F.col("item")["track"]["album"]
     rows = items.select(album["id"].alias("album_id"), album["name"].alias("name"),
                         album["release_date"].alias("release_date"),
@@ -179,8 +180,9 @@ def album_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist ids credited under more than one exact spelling, with the spellings."""
-    first = first_copies(read_pages(spark, tables_dir, ["track.artists.id", "track.artists.name"]))
-    credits = page_items(first, keep=()).select(
+    first = first_copies(read_pages(spark, tables_dir, ["track.artists.id", "track.artists.name"]),
+                         columns=["items"])
+    credits = page_items(first).select(
         F.explode(F.col("item")["track"]["artists"]).alias("a")).select(
         F.col("a")["id"].alias("artist_id"), F.col("a")["name"].alias("name")).where(
         "artist_id IS NOT NULL AND name IS NOT NULL")
@@ -220,7 +222,7 @@ def fetch_playlist_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = read_pages(spark, tables_dir, ["added_at", "track.id"])
     complete = walks_of(pages).where("complete").select("run_id")
-    items = page_items(first_copies_of(pages, complete), positions=True)
+    items = page_items(first_copies_of(pages, complete), positions=True, keep=("playlist_id",))
     return items.select("run_id", "playlist_id", "page_no", "pos",
                         F.col("item")["added_at"].alias("added_at"),
                         F.col("item")["track"]["id"].alias("track_id"))

@@ -26,8 +26,17 @@ from tunegrid.schema import require_columns
 ITEM_ORDER = ["run_id", "page_no", "idx"]
 
 
-def first_copies(pages: DataFrame, count_as: str | None = None) -> DataFrame:
-    """One row per ``(run_id, page_no)``: its earliest-fetched copy, whole."""
+def first_copies(pages: DataFrame, count_as: str | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(run_id, page_no)``: its earliest-fetched copy, whole.
+
+    ``columns`` narrows the copy to ``run_id, page_no, fetched_at`` and those
+    columns before the shuffle; the winning row is packed into one struct, so
+    the optimizer cannot prune unused columns out of it by itself.
+    """
+    if columns is not None:
+        pages = pages.select("run_id", "page_no", "fetched_at",
+                             *[c for c in columns if c != "fetched_at"])
     return first_by_key(pages, ["run_id", "page_no"], ["fetched_at"], count_as=count_as)
 
 
@@ -68,7 +77,7 @@ def page_positions(first: DataFrame) -> DataFrame:
     return running_offsets(sizes, "run_id", "page_no", "__n", out="page_offset").drop("__n")
 
 
-def page_items(first: DataFrame, positions: bool = False, keep=("playlist_id",)) -> DataFrame:
+def page_items(first: DataFrame, positions: bool = False, keep=()) -> DataFrame:
     """One row per item of the canonical pages: run_id, page_no, idx[, pos], keep..., item.
 
     ``idx`` is the index within the page; with ``positions`` also ``pos``, the
@@ -88,7 +97,7 @@ def page_items(first: DataFrame, positions: bool = False, keep=("playlist_id",))
 
 def walks_of(pages: DataFrame) -> DataFrame:
     """Walk status of every run from the page headers alone (``items`` is not read)."""
-    return run_walks(first_copies(pages.drop("items")))
+    return run_walks(first_copies(pages, columns=["playlist_id", "next_url"]))
 
 
 def first_copies_of(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
@@ -98,7 +107,8 @@ def first_copies_of(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
     pages travel through it; a shuffled semi-join on ``run_id`` already
     clusters the pages as the de-duplication needs.
     """
-    return first_copies(pages.join(run_ids.select("run_id"), "run_id", "left_semi"))
+    chosen = pages.join(run_ids.select("run_id"), "run_id", "left_semi")
+    return first_copies(chosen, columns=["playlist_id", "items"])
 
 
 def latest_complete_runs(walks: DataFrame, runs: DataFrame) -> DataFrame:
@@ -116,7 +126,8 @@ def latest_complete_runs(walks: DataFrame, runs: DataFrame) -> DataFrame:
 def current_items(pages: DataFrame, runs: DataFrame, positions: bool = False):
     """(chosen runs, items) of each playlist's latest complete run."""
     chosen = latest_complete_runs(walks_of(pages), runs)
-    return chosen, page_items(first_copies_of(pages, chosen), positions=positions)
+    return chosen, page_items(first_copies_of(pages, chosen), positions=positions,
+                              keep=("playlist_id",))
 
 
 def observed_items(first: DataFrame, runs: DataFrame, positions: bool = False) -> DataFrame:
