@@ -23,26 +23,33 @@ def _both_ways(edges: DataFrame, a: str, b: str, weight: str | None = None) -> D
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         a: str = "a", b: str = "b", max_steps: int = 10_000) -> DataFrame:
+                         a: str = "a", b: str = "b", hops_per_round: int = 3,
+                         max_rounds: int = 10_000) -> DataFrame:
     """``(node, component)``: every node labelled with the smallest id in its component.
 
-    Min-label propagation with pointer jumping: each step a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Jumping roughly halves long chains per step, so the number of steps
-    grows with the logarithm of the diameter rather than the diameter. The
-    propagated labels are checkpointed every step, because the jump reads
-    them twice and the plan would otherwise double with every step.
+    Min-label propagation with pointer jumping. A round chains
+    ``hops_per_round`` hops lazily (each node takes the smallest label among
+    itself and its neighbours; each hop reads the previous labels once), then
+    one jump (each node takes the label of its label, which roughly halves
+    long chains), and is checkpointed: one job per round, and the plan never
+    grows past one round. The loop stops after a round that moves no label.
     """
     ids = nodes.select(F.col(node).alias("v")).distinct()
     # Adjacency with a self-loop per node, so one join offers a node its own label too.
     adj = _both_ways(edges, a, b).unionByName(ids.select(F.col("v").alias("src"),
                                                          F.col("v").alias("dst")))
-    adj = adj.distinct().persist()
+    adj = adj.distinct().checkpoint(eager=True)
     labels = ids.select("v", F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(max_steps):
-        hop = adj.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("label")).withColumnRenamed("src", "v").checkpoint(eager=True)
-        jumped = hop.alias("h").join(hop.alias("t"), F.col("h.label") == F.col("t.v"), "left") \
+
+    def hop(current: DataFrame) -> DataFrame:
+        return adj.join(current.withColumnRenamed("v", "dst"), "dst").groupBy("src").agg(
+            F.min("label").alias("label")).withColumnRenamed("src", "v")
+
+    for _ in range(max_rounds):
+        moved = labels
+        for _ in range(hops_per_round):
+            moved = hop(moved)
+        jumped = moved.alias("h").join(moved.alias("t"), F.col("h.label") == F.col("t.v"), "left") \
             .select(F.col("h.v").alias("v"),
                     F.least(F.col("h.label"), F.coalesce(F.col("t.label"), F.col("h.label")))
                     .alias("label"))
@@ -52,7 +59,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
         labels = jumped.drop("moved")
         if changed == 0:
             break
-    adj.unpersist()
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
 
 
