@@ -91,7 +91,7 @@ LANDED_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
-# Output tables. Column order is part of the contract of each table.
+# Output tables. Column names, order and types are fixed for each table.
 ALBUMS = T.StructType([
     T.StructField("album_id", T.StringType()),
     T.StructField("album_name", T.StringType()),
