@@ -51,3 +51,23 @@ def test_upsert_merges_equal_backfill_and_are_idempotent(spark):
         assert rows(merge_songs_day(table, today)) == rows(table)
     assert rows(table) == rows(backfill)
     assert dict((r[0], r[1:]) for r in rows(backfill))["a"] == ("A", 5, "x", None, D[0], D[6])
+
+
+def test_days_applied_to_a_persistent_table(spark, scratch):
+    from tunegrid.plans.observations import apply_day, read_latest
+
+    days = spark.createDataFrame(ROWS, SCHEMA)
+    backfill = scd2_from_days(days.select(SCD2))
+    empty = backfill.limit(0)
+    root = f"{scratch}/history"
+    for d in D:
+        apply_day(spark, root, d, days.where(F.col("day") == d).select(SCD2), merge_scd2_day, empty)
+    apply_day(spark, root, D[3], days.where(F.col("day") == D[3]).select(SCD2), merge_scd2_day,
+              empty)  # re-applying a day rewrites its version unchanged
+    assert rows(read_latest(spark, root, empty.schema)) == rows(backfill)
+    ups = upsert_from_days(days.select(UPS))
+    root = f"{scratch}/songs"
+    for d in D + [D[2]]:
+        apply_day(spark, root, d, days.where(F.col("day") == d).select(UPS), merge_songs_day,
+                  ups.limit(0))
+    assert rows(read_latest(spark, root, ups.schema)) == rows(ups)

@@ -200,3 +200,40 @@ def songs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative songs dimension after merging every fetch day in order."""
     return upsert_from_days(daily_song_rows(spark, tables_dir).select(
         "song_id", "day", *UPSERT_COLUMNS))
+
+
+def apply_day(spark: SparkSession, table_root: str, day, day_rows: DataFrame, merge,
+              empty: DataFrame) -> str:
+    """Merge one day into the persistent table kept under ``table_root``; return its path.
+
+    The table is a series of versions ``<table_root>/as_of=<day>``, each the
+    full state after that day. Applying ``day`` reads the latest version
+    before it (``empty`` when there is none), merges ``day_rows`` with
+    ``merge`` (:func:`merge_scd2_day` or :func:`merge_songs_day`) and writes
+    the version for ``day``, so re-applying a day rewrites the same version
+    from the same input and changes nothing, and no path is read and
+    overwritten at once.
+    """
+    import datetime as dt
+
+    from pyspark.errors import AnalysisException
+
+    try:
+        versions = spark.read.parquet(table_root).select("as_of").distinct()
+        before = versions.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0]
+    except AnalysisException:
+        before = None
+    if before is None:
+        current = empty
+    else:
+        stamp = before.isoformat() if isinstance(before, dt.date) else str(before)
+        current = spark.read.schema(empty.schema).parquet(f"{table_root}/as_of={stamp}")
+    out = f"{table_root}/as_of={day.isoformat() if isinstance(day, dt.date) else day}"
+    merge(current, day_rows).select(empty.columns).write.mode("overwrite").parquet(out)
+    return out
+
+
+def read_latest(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """The latest version of a table kept by :func:`apply_day`."""
+    latest = spark.read.parquet(table_root).agg(F.max("as_of")).first()[0]
+    return spark.read.schema(schema).parquet(f"{table_root}/as_of={latest.isoformat()}")
