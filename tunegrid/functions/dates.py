@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy, yyyy-MM or yyyy-MM-dd, optionally followed by 'T' or a space and anything.
-DATE_TEXT = r"^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?(?:[T ](?s:.*))?$"
+DATE_TEXT = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](?s:.*))?$"
 
 # An ISO-8601 instant that carries its offset: 'Z' or +hh:mm / +hhmm.
 INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})$"
@@ -29,19 +29,16 @@ def parse_date_text(text: Column) -> Column:
     so the date is never shifted. Year 0000 is valid. Anything else, including
     an impossible day such as 2021-02-30, gives NULL and never an error.
     """
-    year = F.regexp_extract(text, DATE_TEXT, 1)
-    month = F.regexp_extract(text, DATE_TEXT, 2)
-    day = F.regexp_extract(text, DATE_TEXT, 3)
-    padded = F.concat_ws(
-        "-", year,
-        F.when(month == "", F.lit("01")).otherwise(month),
-        F.when(day == "", F.lit("01")).otherwise(day),
-    )
-    return F.when(text.rlike(DATE_TEXT), padded.try_cast("date")).cast("date")
+    prefix = F.regexp_extract(text, DATE_TEXT, 1)  # '' when the text does not match
+    size = F.length(prefix)
+    padded = (F.when(size == 10, prefix)
+              .when(size == 7, F.concat(prefix, F.lit("-01")))
+              .when(size == 4, F.concat(prefix, F.lit("-01-01"))))
+    return padded.try_cast("date")
 
 
 def is_date_text(text: Column) -> Column:
-    """True when ``text`` is a valid date by :func:`parse_date_text`; NULL stays NULL."""
+    """True when ``text`` is a valid date by :func:`parse_date_text` (False for NULL)."""
     return parse_date_text(text).isNotNull()
 
 

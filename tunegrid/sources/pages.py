@@ -52,7 +52,8 @@ def run_walks(first: DataFrame) -> DataFrame:
     keeps even a run with a huge number of pages off a single task. Without
     an ``items`` column, item_count is NULL.
     """
-    items = F.col("items") if "items" in first.columns else F.lit(None).cast("array<int>")
+    items = (item_count(F.col("items")) if "items" in first.columns
+             else F.lit(None).cast("bigint"))
     return first.groupBy("run_id").agg(
         F.min("playlist_id").alias("playlist_id"),
         F.count(F.lit(1)).alias("pages"),
@@ -60,8 +61,7 @@ def run_walks(first: DataFrame) -> DataFrame:
         F.max("page_no").alias("last_page"),
         F.sum(F.when(F.col("next_url").isNull(), 1).otherwise(0)).alias("__ends"),
         F.max(F.when(F.col("next_url").isNull(), F.col("page_no"))).alias("__end_page"),
-        F.sum(item_count(items) if "items" in first.columns else F.lit(None).cast("bigint"))
-        .alias("item_count"),
+        F.sum(items).alias("item_count"),
     ).select(
         "run_id", "playlist_id", "pages", "last_page", "item_count",
         ((F.col("__first_page") == 0)
