@@ -215,3 +215,11 @@ def test_song_clusters_cover_songs_with_features(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     assert got.groupBy("song_id").count().where("count > 1").count() == 0
     assert got.select(F.countDistinct("cluster")).first()[0] > 1
+
+
+def test_playlist_styles_shares_sum_to_one(spark, sf001):
+    styles = JOBS["playlist_styles"](spark, sf001)
+    sums = styles.groupBy("playlist_id").agg(F.sum("share").alias("s"), F.sum("entries").alias("e"))
+    assert sums.count() > 0
+    assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    assert styles.where("entries <= 0").count() == 0

@@ -82,6 +82,7 @@ JOBS = {
     "song_cooccurrence": similarity.song_cooccurrence,
     "track_recommendations": models.track_recommendations,
     "song_clusters": models.song_clusters,
+    "playlist_styles": models.playlist_styles,
 }
 
 
