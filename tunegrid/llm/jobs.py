@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegrid.llm import chat_format, decontaminate, exact_dedup, licenses
+from tunegrid.llm import bpe, chat_format, decontaminate, exact_dedup, licenses, token_store
+from tunegrid.session import work_dir
 from tunegrid.sources.tables import read_table
 
 
@@ -37,3 +40,27 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write all documents as token ids to the shared folder; where each stands, read back."""
+    path = work_dir(spark, "token-files")
+    token_store.write_token_files(read_table(spark, tables_dir, "documents"),
+                                  tokenizer_path or tokenizer_file("byte_bpe_50k.json"), path, end_id=2)
+    return token_store.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token ids of every document, and what they decode to."""
+    ranks_path = ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = bpe.encode_texts(read_table(spark, tables_dir, "documents"), ranks_path)
+    return bpe.decode_ids(tokens, ranks_path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
