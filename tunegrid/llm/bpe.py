@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -31,8 +33,11 @@ from tunegrid.llm.pieces import PieceMemo, encode_batches
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks of a ``.tiktoken`` file: base64 bytes and a number per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return _ranks(Path(path).read_bytes())
+
+
+def _ranks(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
 class BytePairEncoder:
@@ -111,14 +116,20 @@ class BytePairEncoder:
         return [self.encode_piece(piece) for piece in pieces]
 
 
+@lru_cache(maxsize=1)
+def _shared_memo(content: bytes) -> PieceMemo:
+    """One per Python worker: later tasks find the pieces of earlier ones."""
+    return PieceMemo(BytePairEncoder(_ranks(content)).encode_pieces)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)``: the token ids of each text, without special tokens."""
     # The vocabulary is a fixed file; the tasks need not find it on their machines.
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = PieceMemo(BytePairEncoder(ranks.value).encode_pieces)
+        memo = _shared_memo(ranks.value)
         for batch in batches:
             for at, found in encode_batches(batch.column(1), memo):
                 ends = np.cumsum([0, *map(len, found)]) // 4
@@ -142,10 +153,13 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "ids") -> Data
         for token, rank in ranks.value.items():
             words[rank] = token
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_col))
-            ends = ids.offsets.to_numpy()
-            data = words[ids.values.to_numpy()[:ends[-1]]].tolist()
-            decoded = [b"".join(data[a:b]) for a, b in zip(ends, ends[1:])]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                ids = rows.column(rows.schema.get_field_index(ids_col))
+                ends = ids.offsets.to_numpy()
+                data = words[ids.values.to_numpy()[ends[0]:ends[-1]]].tolist()
+                ends = (ends - ends[0]).tolist()
+                decoded = [b"".join(data[a:b]) for a, b in zip(ends, ends[1:])]
+                yield rows.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return tokens.mapInArrow(decode, T.StructType([*tokens.schema, T.StructField("decoded", T.BinaryType())]))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegrid.llm import bpe, chat_format, decontaminate, exact_dedup, licenses, token_store
+from tunegrid.llm import (bpe, chat_format, decontaminate, exact_dedup, language_id, licenses, near_dedup,
+                          quality, substring_dedup, token_store)
 from tunegrid.session import work_dir
 from tunegrid.sources.tables import read_table
 
@@ -64,3 +65,29 @@ def token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat an earlier passage, and what is left without them."""
+    left = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages predicted by a model that never saw the held-out third of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = lambda id_col: F.crc32(F.col(id_col).cast("string")) % 3 == 1
+    counts = language_id.count_contexts(docs.where(~held_out("doc_id")))
+    return language_id.identify_languages(docs, counts).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is worth training on."""
+    return quality.classify_quality(read_table(spark, tables_dir, "documents"))

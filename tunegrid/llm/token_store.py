@@ -7,8 +7,8 @@ them need. The high bits of the rest stand in an exception list. An index gives
 the byte where each block starts, so a block can be read alone.
 
 Each chunk is a row of a Parquet file, which any store that Spark writes to can
-hold. Where a document starts among all ids follows from the sizes of the chunks
-before it, and is worked out from them when reading.
+hold. It also tells how many ids its shard has before it; where a document starts
+among all ids follows when reading, from the sizes of the shards before its own.
 
 Defined cases: a NULL text is empty and has only the end id; NULL ids come
 first; rows with equal ids are in the order of their texts.
@@ -17,6 +17,7 @@ first; rows with equal ids are in the order of their texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ BLOCK, SHARE = 256, 0.9
 #: A chunk ends with the document that fills it.
 CHUNK_IDS = 1 << 18
 CHUNK_SCHEMA = pa.schema([
-    ("shard", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+    ("shard", pa.int32()), ("ids_before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("doc_sizes", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("minima", pa.binary()),
     ("widths", pa.binary()), ("block_starts", pa.binary()), ("packed", pa.binary()),
     ("exception_at", pa.binary()), ("exception_high", pa.binary())])
-CHUNK_DDL = ("shard int, chunk int, doc_ids array<bigint>, doc_sizes array<bigint>, n_ids bigint, "
+CHUNK_DDL = ("shard int, ids_before bigint, doc_ids array<bigint>, doc_sizes array<bigint>, n_ids bigint, "
              "minima binary, widths binary, block_starts binary, packed binary, "
              "exception_at binary, exception_high binary")
 
@@ -89,6 +90,12 @@ def unpack_ids(row: dict, first_block: int = 0, last_block: int | None = None) -
     return blocks.ravel() if last_block is not None else blocks.ravel()[:row["n_ids"] - first_block * BLOCK]
 
 
+@lru_cache(maxsize=1)
+def _shared_memo(tokenizer_json: str) -> PieceMemo:
+    """One per Python worker: later tasks find the pieces of earlier ones."""
+    return PieceMemo(_piece_encoder(tokenizer_json))
+
+
 def _piece_encoder(tokenizer_json: str):
     """Ids of pieces by the tokenizer, words joined by line ends, which saves most of its time."""
     tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
@@ -120,13 +127,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, shard, chunk = PieceMemo(_piece_encoder(tokenizer_json)), TaskContext.get().partitionId(), 0
-        doc_ids, found, size = [], [], 0
+        memo, shard = _shared_memo(tokenizer_json), TaskContext.get().partitionId()
+        doc_ids, found, size, before = [], [], 0, 0
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(found), "<u4")
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "chunk": chunk, "doc_ids": doc_ids, "n_ids": len(ids),
+                "shard": shard, "ids_before": before, "doc_ids": doc_ids, "n_ids": len(ids),
                 "doc_sizes": [len(x) // 4 for x in found], **pack_ids(ids)}], CHUNK_SCHEMA)
 
         for batch in batches:
@@ -137,7 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                     size += len(found[-1]) // 4
                     if size >= CHUNK_IDS:
                         yield row()
-                        doc_ids, found, size, chunk = [], [], 0, chunk + 1
+                        doc_ids, found, size, before = [], [], 0, before + size
         if found:
             yield row()
 
@@ -150,15 +157,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, ids)``: ``start`` counts the ids of all documents before; ``ids`` are
     little-endian unsigned 32-bit integers."""
     chunks = spark.read.schema(CHUNK_DDL).parquet(path)
-    # One row per shard: as many as the tasks that wrote the files.
-    shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
-    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    total = lambda size, window: F.coalesce(F.sum(size).over(window), F.lit(0))
-    shards = shards.select("shard", total("size", before("shard")).alias("shard_start"))
-    starts = chunks.select("shard", "chunk", total("n_ids", before("shard", "chunk")).alias("in_shard"))
-    starts = starts.join(shards, "shard").select(
-        "shard", "chunk", (F.col("shard_start") + F.col("in_shard")).alias("chunk_start"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("size")).select(
+        "shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("shard_start"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,9 +169,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack_ids(row).astype("<u4")
                 first = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(first + row["chunk_start"], pa.int64()),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(first + row["shard_start"] + row["ids_before"], pa.int64()),
                     pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    return chunks.join(starts, ["shard", "chunk"]).mapInArrow(
+    # One row per task that wrote: a broadcast bounded by the number of partitions.
+    return chunks.join(F.broadcast(shards), "shard").mapInArrow(
         unpack, "doc_id bigint, start bigint, ids binary")
