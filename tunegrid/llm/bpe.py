@@ -84,7 +84,7 @@ class BytePairEncoder:
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens gives just these two."""
         if (found := self.met.get((left, right))) is None:
-            if len(self.met) > 2_000_000:
+            if len(self.met) > 150_000:
                 self.met.clear()
             found = self.met[left, right] = self._undo_merges(left, right, float("inf"))
         return found

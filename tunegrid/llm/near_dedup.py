@@ -33,7 +33,7 @@ from tunegrid.llm.bytewords import join_words, mix, range_hashes, slices
 from tunegrid.operators.graph import connected_components
 
 WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:

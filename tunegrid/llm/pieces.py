@@ -75,8 +75,8 @@ class PieceMemo(dict):
     list of new pieces and gives the ids of each.
     """
 
-    #: Entries kept before it starts anew (some 200 MB), and the longest piece kept.
-    ENTRIES, LONGEST = 1_000_000, 64
+    #: Entries kept before it starts anew (some 80 MB), and the longest piece kept.
+    ENTRIES, LONGEST = 400_000, 64
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         super().__init__()

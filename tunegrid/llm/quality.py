@@ -34,7 +34,7 @@ from tunegrid.llm.bytewords import range_hashes, slices
 LABELLERS = ["upper case", "punctuation", "doubled marks", "lone marks", "letters", "repeated words"]
 BUCKETS = 2048
 TRAIN_TEXTS = 4000
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 GOOD, BAD, ABSTAIN = 1, 0, -1
 #: Texts of fewer words tell the labellers nothing; so many silent bytes temper the score of short ones.
 FEW_WORDS, SILENT_BYTES = 8, 64
