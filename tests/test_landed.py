@@ -117,6 +117,28 @@ def test_live_run_publishes_fetched_playlists(spark, scratch):
     assert result.skipped.count() == 0
 
 
+def test_runs_into_one_folder_keep_each_other(spark, scratch):
+    from tunegrid.plans.publishing import published_entities, run_live
+
+    for playlist in ("p1", "p2"):
+        result = run_live(spark, spark.createDataFrame([(playlist,)], "playlist_id string"), FakeClient, f"{scratch}/live")
+    songs = published_entities(spark, result.publish_root).where("table_name = 'songs'")
+    assert {r.entity_id for r in songs.collect()} == {"a", "b", "c", "d"}
+    assert {r.playlist_id for r in spark.read.parquet(f"{scratch}/live/pages").collect()} == {"p1", "p2"}
+
+
+# Made-up documents, damaged on purpose.
+@pytest.mark.parametrize("text, status, tracks", [
+    ('{"items": []} junk }', "unparsable", None), ('{"items": []} {"items": []}', "unparsable", None),
+    ('{"items": [{"track": {"id": "a"}}, 7, "x", {"track": {"id": "b"}}]} \n', "ok", ["a", None, None, "b"]),
+    ('[1]', "no_items", None)])
+def test_damaged_documents(spark, text, status, tracks):
+    docs = spark.createDataFrame([(1, text)], "file_id long, content string")
+    assert L.classify(docs).first().status == status
+    items = L.parse_documents(docs).select(F.explode("items").alias("i")).select("i.track.id").collect()
+    assert [r.id for r in items] == (tracks or [])
+
+
 def test_normalize_files(spark, scratch):
     from tunegrid.plans.publishing import normalize_files
 

@@ -148,3 +148,14 @@ def test_dense_ids_are_contiguous_and_unique(spark):
     got = dense_ids(keys.repartition(5), "k").collect()
     assert sorted(r.idx for r in got) == list(range(37))
     assert len({r.k for r in got}) == 37
+
+
+def test_pagerank_without_edges(spark):
+    edges = spark.createDataFrame([], "a string, b string, w double")
+    assert pagerank(edges).count() == 0
+
+
+def test_unfinished_components_are_an_error(spark):
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    with pytest.raises(RuntimeError, match="still change"):
+        connected_components(spark.range(201), chain, hops_per_round=1, max_rounds=1)

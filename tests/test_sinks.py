@@ -102,10 +102,20 @@ def test_publish_two_snapshots_and_retry(spark, scratch):
     assert P.read_as_of(spark, root, "songs", 999).count() == 0
 
 
-def test_snapshot_without_completion_record_is_not_read(spark, scratch):
+def test_unfinished_retry_changes_nothing(spark, scratch):
     root = f"{scratch}/partial"
+    P.publish(_tables(spark, 3), root, snapshot_ms=5)
+    failing = _tables(spark, 7)
+    failing["songs"] = failing["songs"].withColumn("song_name", F.raise_error(F.lit("lost")))
+    with pytest.raises(Exception, match="lost"):
+        P.publish(failing, root, snapshot_ms=5)
+    assert {n: P.read_published(spark, root, n).count() for n in failing} == dict.fromkeys(failing, 3)
+
+
+def test_retry_with_an_empty_table_leaves_no_old_rows(spark, scratch):
+    root = f"{scratch}/emptied"
+    P.publish(_tables(spark, 3), root, snapshot_ms=5)
     tables = _tables(spark, 2)
-    # Only one table written, as if the run died before the other two.
-    tables["songs"].withColumn("snapshot_ms", F.lit(5)).write.partitionBy("snapshot_ms").parquet(
-        f"{root}/songs")
+    P.publish(tables | {"songs": tables["songs"].where("false")}, root, snapshot_ms=5)
     assert P.read_published(spark, root, "songs").count() == 0
+    assert P.read_published(spark, root, "albums").count() == 2

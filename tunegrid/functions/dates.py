@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy, yyyy-MM or yyyy-MM-dd, optionally followed by 'T' or a space and anything.
-DATE_TEXT = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](?s:.*))?$"
+DATE_TEXT = r"^(\d{4}(?:-\d{2}(?:-\d{2})?)?)(?:[T ](?s:.*))?\z"
 
 # An ISO-8601 instant that carries its offset: 'Z' or +hh:mm / +hhmm.
-INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})$"
+INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

@@ -59,6 +59,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
         labels = jumped.drop("moved")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
 
 
@@ -82,6 +84,8 @@ def pagerank(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "w",
     share = adj.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     share = share.checkpoint(eager=True)
     n = share.select("src").distinct().count()
+    if n == 0:
+        return share.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
     scores = share.select(F.col("src").alias("node")).distinct().select(
         "node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
@@ -102,6 +106,8 @@ def pagerank(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "w",
         nxt = nxt.checkpoint(eager=True)
         delta = nxt.agg(F.max("delta")).first()[0]
         scores = nxt.drop("delta")
-        if delta is not None and delta < tol:
+        if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {tol} after {max_steps} steps")
     return scores

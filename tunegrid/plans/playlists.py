@@ -94,14 +94,13 @@ def curator_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``session_window`` shuffles by user, sorts and merges sessions in one
     streaming pass whose sort spills to disk, so memory stays bounded even for
     a very active user (whose additions are one task's sorted stream). A gap
-    of exactly thirty minutes keeps the session open: the window is one
-    microsecond (the timestamp resolution) longer than the gap.
+    of exactly thirty minutes keeps the session open.
     """
     _, items = _current(spark, tables_dir, ["added_at", "added_by.id"])
     rows = items.select(F.col("item")["added_by"]["id"].alias("user_id"),
                         parse_instant(F.col("item")["added_at"]).alias("ts")).where(
         "user_id IS NOT NULL AND ts IS NOT NULL")
-    sessions = rows.groupBy("user_id", F.session_window("ts", f"{SESSION_GAP} 1 microsecond")).agg(
+    sessions = rows.groupBy("user_id", F.session_window("ts", SESSION_GAP)).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("items"))
     return sessions.select("user_id", "session_start", "session_end", "items")

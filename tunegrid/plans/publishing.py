@@ -8,6 +8,7 @@ build albums, artists and songs per daily snapshot, and publish them.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -70,19 +71,28 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     """Land every complete run and publish daily snapshots of the three tables under ``root``.
 
     ``snapshot_ms`` is 00:00 UTC of the run's start date; runs of one day form
-    one snapshot, built independently of every other snapshot. Re-running
-    replaces exactly the snapshots it publishes.
+    one snapshot, built independently of every other snapshot. Each call lands in
+    a folder of its own, and a day it touches is built anew from all documents
+    landed for that day, the latest of each run, so earlier runs stay published.
     """
     walks = walks_of(pages)
     good = walks.where("complete").select("run_id").join(runs.select("run_id"), "run_id")
     docs = assemble(first_copies_of(pages, good), runs)
     docs = docs.withColumn("stamp", utc_stamp(F.col("started_at")))
-    landing_dir = landing.land_documents(docs, f"{root}/landing")
+    batch = f"{time.time_ns():020d}"
+    landing_dir = f"{root}/landing"
+    landing.land_documents(docs, f"{landing_dir}/batch={batch}")
 
     keys = T.StructType([T.StructField("run_id", T.LongType()),
                          T.StructField("playlist_id", T.StringType())])
     landed = landing.read_landed(spark, landing_dir, T.ArrayType(S.ITEM), keys)
-    landed = landed.withColumn(
+    # One row per landed document, without its items.
+    in_path = lambda name: F.regexp_extract("file_path", f"/{name}=([^/]+)/", 1)
+    landed = landed.withColumn("batch", in_path("batch"))
+    headers = landed.select("batch", "run_id", in_path("fetch_date").alias("fetch_date"))
+    touched = headers.where(F.col("batch") == batch).select("fetch_date").distinct()
+    latest = headers.join(touched, "fetch_date", "left_semi").groupBy("run_id").agg(F.max("batch").alias("batch"))
+    landed = landed.join(latest, ["run_id", "batch"], "left_semi").withColumn(
         "snapshot_ms", F.floor(stamp_to_epoch_ms(F.col("stamp")) / DAY_MS) * DAY_MS)
     items = landed.select("snapshot_ms", "run_id", F.posexplode("items").alias("pos", "item"))
     items = items.persist()
@@ -100,7 +110,7 @@ def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root:
              parallelism: int | None = None) -> PipelineResult:
     """Fetch the playlists from the API now, record the pages, then run the pipeline.
 
-    Pages are written to ``<root>/pages`` before anything reads them, so the
+    Pages are written under ``<root>/pages`` before anything reads them, so the
     API is walked exactly once; each playlist's walk is one run, started at
     the time this run began.
     """
@@ -113,8 +123,9 @@ def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root:
         "run_id", "playlist_id", "page_no", F.lit(None).cast("bigint").alias("item_offset"),
         F.lit(None).cast("int").alias("page_limit"), F.lit(None).cast("bigint").alias("total"),
         "next_url", "fetched_at", "items")
-    pages.write.mode("overwrite").parquet(f"{root}/pages")
-    recorded = spark.read.schema(S.API_PAGES).parquet(f"{root}/pages")
+    recorded_at = f"{root}/pages/run={time.time_ns():020d}"
+    pages.write.parquet(recorded_at)
+    recorded = spark.read.schema(S.API_PAGES).parquet(recorded_at)
     runs = recorded.select("run_id", "playlist_id").distinct().select(
         "run_id", F.lit(None).cast("bigint").alias("link_id"),
         F.col("playlist_id").alias("playlist_link"), F.lit("scheduled").alias("trigger_kind"),

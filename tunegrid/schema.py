@@ -175,7 +175,7 @@ def require_columns(df: DataFrame, names: Iterable[str] = ("items",)) -> DataFra
     present = set(df.columns)
     missing = [n for n in names if n not in present]
     if missing:
-        raise ValueError(f"DataFrame missing required columns: {', '.join(missing)}")
+        raise ValueError(f"the input has no column {', '.join(missing)}; it has {', '.join(sorted(present))}")
     return df
 
 

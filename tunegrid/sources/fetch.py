@@ -61,20 +61,19 @@ def fetch_pages(playlist_ids: DataFrame, client_factory: Callable[[], object],
     """``(playlist_id, page_no, next_url, fetched_at, items_json)`` for every page.
 
     ``playlist_ids`` has a ``playlist_id`` column; ids are de-duplicated so
-    each playlist is requested once. ``parallelism`` (number of tasks) caps
-    how many requests run at the same time. Land the result before using it
+    each playlist is requested once. ``parallelism`` (number of tasks, by default
+    that of the cluster) caps how many requests run at the same time. Land the result before using it
     more than once: every action on it fetches again.
     """
     ids = playlist_ids.select("playlist_id").where(F.col("playlist_id").isNotNull()).distinct()
-    if parallelism:
-        ids = ids.repartition(parallelism)
+    ids = ids.repartition(parallelism or ids.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for batch in batches:
-            rows = [page for pid in batch["playlist_id"] for page in _walk(client, pid)]
-            if rows:
-                yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
+            for playlist_id in batch["playlist_id"]:
+                for page in _walk(client, playlist_id):
+                    yield pd.DataFrame([page], columns=FETCHED.fieldNames())
 
     return ids.mapInPandas(run, FETCHED)
 

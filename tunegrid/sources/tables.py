@@ -29,7 +29,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_pages(spark: SparkSession, tables_dir: str, item_paths=None) -> DataFrame:
-    """``api_pages`` reading only the item fields in ``item_paths`` (all when None)."""
+    """``api_pages`` reading only the item fields in ``item_paths`` (all when None).
+
+    A fixed schema would give a missing column as NULLs, so the columns that the
+    files really have are checked first.
+    """
+    S.require_columns(spark.read.parquet(table_path(tables_dir, "api_pages")), ["items"])
     return read_table(spark, tables_dir, "api_pages", S.pages_schema(item_paths))
 
 
