@@ -1,8 +1,8 @@
 """Exact deduplication by a 128-bit content hash, checked byte by byte.
 
-Only ids and hashes are shuffled for the whole corpus. Texts are shuffled only
-for hashes that occur more than once, as one smallest and one largest text per
-task: if both are equal, every text of the group is. A hash shared by different
+Groups are found from hashes alone. For hashes that occur more than once the
+smallest and the largest text are compared: if both are equal, every text of the
+group is. Finding these texts is a join, which moves each text once. A hash shared by different
 texts (a collision) is split by a second, 256-bit hash.
 
 Groups are counted with partial aggregation and joined back, so a text that a
