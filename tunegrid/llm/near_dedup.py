@@ -9,8 +9,8 @@ share none with a probability below one in a million.
 Documents with an equal sketch are not compared all with all. Each is compared
 with hubs: the member that shares most sketches with others, one member drawn
 anew for every sketch, and the next longer one. That grows with the number of
-documents, whatever the size of a group, and links a group of copies to the text
-they stem from. Links are verified on whole texts: a banded alignment of their
+documents, whatever the size of a group, and links most copies to the text they
+stem from; a document that resembles none of the hubs it meets stays alone. Links are verified on whole texts: a banded alignment of their
 words settles close pairs, and the exact share of common k-mers the rest.
 
 The similarity of two texts is the Jaccard similarity of their sets of k-mers; a
