@@ -7,11 +7,14 @@ and not merely in vocabulary. With 16 sketches, two documents of similarity 0.8
 share none with a probability below one in a million.
 
 Documents with an equal sketch are not compared all with all. Each is compared
-with hubs: the member that shares most sketches with others, one member drawn
-anew for every sketch, and the next longer one. That grows with the number of
-documents, whatever the size of a group, and links most copies to the text they
-stem from; a document that resembles none of the hubs it meets stays alone. Links are verified on whole texts: a banded alignment of their
-words settles close pairs, and the exact share of common k-mers the rest.
+with two hubs, the member that shares most sketches with others and one drawn
+anew for every sketch, which link most copies to the text they stem from. And all
+members are sorted by their next sketches, so that those which agree in several
+of them stand side by side, and neighbours are compared: that finds the closest
+texts of a document that resembles no hub. The work grows with the number of
+documents, whatever the size of a group. Links are verified on whole texts: a
+banded alignment of their words settles close pairs, and the exact share of common
+k-mers the rest.
 
 The similarity of two texts is the Jaccard similarity of their sets of k-mers; a
 text of fewer than five words is one k-mer.
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegrid.llm.bytewords import join_words, mix, range_hashes, slices
@@ -130,6 +133,13 @@ def similar_texts(a: str, b: str, k: int = WORDS, similarity: float = SIMILARITY
     return common >= similarity * (small + large - common)
 
 
+def _next_sketches(found: np.ndarray) -> np.ndarray:
+    """For each sketch 21 bits of each of the three after it, going round."""
+    bits = found >> np.uint64(43)
+    after = [np.roll(bits, -step, axis=1) << np.uint64(21 * (3 - step)) for step in (1, 2, 3)]
+    return after[0] | after[1] | after[2]
+
+
 def _sketch_rows(docs: DataFrame, k: int, sketches: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,30 +149,45 @@ def _sketch_rows(docs: DataFrame, k: int, sketches: int) -> DataFrame:
                 ids = rows.column(0).to_numpy()[at]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids, sketches)), pa.array(found.ravel().view(np.int64)),
-                    pa.array(np.repeat(rows.column(2).to_numpy()[at], sketches))], ["id", "sketch", "size"])
+                    pa.array(_next_sketches(found).ravel().view(np.int64))], ["id", "sketch", "next"])
 
     return docs.select("id", "text", F.octet_length("text").cast("long").alias("size")).mapInArrow(
-        sketch, "id bigint, sketch bigint, size bigint")
+        sketch, "id bigint, sketch bigint, next bigint")
+
+
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """``(a, b)``: members of a sketch that stand side by side when sorted by their next sketches.
+
+    A sort deals out rows evenly, however many share a sketch. Only the two rows where one
+    task ends and the next begins are not paired.
+    """
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            ids, sketch = both = np.hstack([last, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]])
+            same, last = np.flatnonzero(sketch[1:] == sketch[:-1]), both[:, -1:]
+            ends = ids[same], ids[same + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+    order = ["sketch", "next", "id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "sketch").mapInArrow(
+        pair, "a bigint, b bigint")
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """``(a, b)``, ``a < b``: each member of a sketch with its hubs."""
+    """``(a, b)``, ``a < b``: each member of a sketch with its hubs and neighbours."""
     sketches = sketches.distinct().checkpoint()
     shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     rows = sketches.join(shared, "sketch")
     support = rows.groupBy("id").agg(F.sum("members").alias("support"))
-    rows = rows.join(support, "id").select("id", "sketch", "size", "support").checkpoint()
+    rows = rows.join(support, "id").select("id", "sketch", "next", "support").checkpoint()
     hubs = rows.groupBy("sketch").agg(
         F.max(F.struct("support", (-F.col("id")).alias("least")))["least"].alias("central"),
         F.min_by("id", F.xxhash64("id", "sketch")).alias("drawn"))
     pair = lambda x, y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     to_hubs = rows.join(hubs, "sketch").select(F.explode(F.array(
         pair(F.col("id"), -F.col("central")), pair(F.col("id"), F.col("drawn")))).alias("p"))
-    # Neighbours by length, among members of a sketch dealt out by length, so no task gets a whole sketch.
-    block = Window.partitionBy("sketch", F.floor(F.log2(F.col("size")) * 8)).orderBy("size", "id")
-    neighbours = rows.select(pair(F.col("id"), F.lag("id").over(block)).alias("p"),
-                             F.lag("id").over(block).isNotNull().alias("has")).where("has").select("p")
-    return to_hubs.unionByName(neighbours).select("p.*").where("a <> b").distinct()
+    return to_hubs.select("p.*").unionByName(_neighbours(rows)).where("a <> b").distinct()
 
 
 def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = WORDS,
