@@ -7,12 +7,11 @@ and not merely in vocabulary. With 16 sketches, two documents of similarity 0.8
 share none with a probability below one in a million.
 
 Documents with an equal sketch are not compared all with all. Each is compared
-with two hubs, the member that shares most sketches with others and one drawn
-anew for every sketch, which link most copies to the text they stem from. And all
-members are sorted by their next sketches, so that those which agree in several
-of them stand side by side, and neighbours are compared: that finds the closest
-texts of a document that resembles no hub. The work grows with the number of
-documents, whatever the size of a group. Links are verified on whole texts: a
+with a hub, the member that shares most sketches with others, which links most
+copies to the text they stem from. And all members are sorted by their next
+sketches, so that those which agree in several of them stand side by side, and
+neighbours are compared: that finds the closest texts of a document that resembles
+no hub. The work grows with the number of documents, whatever the size of a group. Links are verified on whole texts: a
 banded alignment of their words settles close pairs, and the exact share of common
 k-mers the rest.
 
@@ -37,6 +36,8 @@ from tunegrid.operators.graph import connected_components
 
 WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
 STEP_BYTES = 1 << 20
+#: How many rows further a document is compared with its neighbours.
+REACH = 2
 
 
 def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,15 +159,16 @@ def _sketch_rows(docs: DataFrame, k: int, sketches: int) -> DataFrame:
 def _neighbours(rows: DataFrame) -> DataFrame:
     """``(a, b)``: members of a sketch that stand side by side when sorted by their next sketches.
 
-    A sort deals out rows evenly, however many share a sketch. Only the two rows where one
-    task ends and the next begins are not paired.
+    A sort deals out rows evenly, however many share a sketch. Only rows on both sides of
+    the place where one task ends and the next begins are not paired.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)
+        last, none = np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
         for batch in batches:
             ids, sketch = both = np.hstack([last, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]])
-            same, last = np.flatnonzero(sketch[1:] == sketch[:-1]), both[:, -1:]
-            ends = ids[same], ids[same + 1]
+            pairs = [(np.flatnonzero(sketch[step:] == sketch[:-step]), step) for step in range(1, REACH + 1)]
+            last = both[:, -REACH:]
+            ends = [np.concatenate([none, *x]) for x in zip(*[(ids[at], ids[at + step]) for at, step in pairs])]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
 
     order = ["sketch", "next", "id"]
@@ -175,19 +177,16 @@ def _neighbours(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """``(a, b)``, ``a < b``: each member of a sketch with its hubs and neighbours."""
+    """``(a, b)``, ``a < b``: each member of a sketch with its hub and neighbours."""
     sketches = sketches.distinct().checkpoint()
     shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     rows = sketches.join(shared, "sketch")
     support = rows.groupBy("id").agg(F.sum("members").alias("support"))
     rows = rows.join(support, "id").select("id", "sketch", "next", "support").checkpoint()
-    hubs = rows.groupBy("sketch").agg(
-        F.max(F.struct("support", (-F.col("id")).alias("least")))["least"].alias("central"),
-        F.min_by("id", F.xxhash64("id", "sketch")).alias("drawn"))
-    pair = lambda x, y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    to_hubs = rows.join(hubs, "sketch").select(F.explode(F.array(
-        pair(F.col("id"), -F.col("central")), pair(F.col("id"), F.col("drawn")))).alias("p"))
-    return to_hubs.select("p.*").unionByName(_neighbours(rows)).where("a <> b").distinct()
+    hubs = rows.groupBy("sketch").agg((
+        -F.max(F.struct("support", (-F.col("id")).alias("least")))["least"]).alias("hub"))
+    to_hubs = rows.join(hubs, "sketch").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    return to_hubs.unionByName(_neighbours(rows)).where("a <> b").distinct()
 
 
 def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = WORDS,
