@@ -223,3 +223,11 @@ def test_playlist_styles_shares_sum_to_one(spark, sf001):
     assert sums.count() > 0
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
     assert styles.where("entries <= 0").count() == 0
+
+
+@pytest.mark.parametrize("name, unused", [("album_coverage", "external_urls"), ("artist_stats", "added_at"),
+                                          ("song_clusters", "artists"), ("popularity_history", "external_urls")])
+def test_job_reads_only_the_fields_it_needs(spark, sf0001, capsys, name, unused):
+    JOBS[name](spark, sf0001).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema") and "items" in line]
+    assert scans and not any(unused in line for line in scans)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunegrid.sources import landed as L
-from tunegrid.sources.fetch import fetch_pages, parse_fetched
+from tunegrid.sources.fetch import fetch_pages
 
 # Made-up landed files, including deliberately broken ones.
 DOCS = [
@@ -95,15 +95,35 @@ def test_fetch_walks_every_page_in_order(spark):
                    ("p2", 0, None, 1)]
     raw = pages.where("playlist_id = 'p2'").first().items_json[0]
     assert json.loads(raw)["new_field"] == "é"
-    parsed = parse_fetched(pages).select("playlist_id", "page_no", F.explode("items").alias("i"))
-    assert sorted((r.playlist_id, r.page_no, r.i.track.id) for r in parsed.collect()) == [
-        ("p1", 0, "a"), ("p1", 0, "b"), ("p1", 2, "c"), ("p2", 0, "d")]
+    assert pages.where("error_message IS NOT NULL").count() == 0
 
 
-def test_fetch_failure_fails_the_job(spark):
-    ids = spark.createDataFrame([("p1",)], "playlist_id string")
-    with pytest.raises(Exception, match="API error"):
-        fetch_pages(ids, lambda: FakeClient(fail_on=("p1", 2))).collect()
+def test_failing_playlist_leaves_the_others_alone(spark, scratch):
+    from tunegrid.plans.publishing import published_entities, run_live
+
+    ids = spark.createDataFrame([("p1",), ("p2",)], "playlist_id string")
+    for page in (0, 2):
+        result = run_live(spark, ids, lambda: FakeClient(fail_on=("p1", page)), f"{scratch}/{page}")
+        runs = {r.playlist_link: r for r in spark.read.parquet(f"{scratch}/{page}/runs").collect()}
+        assert (runs["p1"].status, runs["p1"].error_message) == ("failed", "RuntimeError: API error")
+        assert (runs["p2"].status, runs["p2"].error_message) == ("succeeded", None)
+        assert [r.run_id for r in result.skipped.collect()] == [runs["p1"].run_id]
+        songs = published_entities(spark, result.publish_root).where("table_name = 'songs'")
+        assert [r.entity_id for r in songs.collect()] == ["d"]
+
+
+def test_watch_list_links_go_in_and_unknown_fields_are_landed(spark, scratch):
+    from tunegrid import schema as S
+    from tunegrid.plans.publishing import run_watchlist
+
+    row = dict.fromkeys(S.WATCHED_PLAYLISTS.fieldNames())
+    links = [row | {"playlist_link": "https://h/playlist/p2?si=1", "active": True},
+             row | {"playlist_link": "https://h/playlist/p1", "active": False}]
+    spark.createDataFrame(links, S.WATCHED_PLAYLISTS).write.parquet(f"{scratch}/watched_playlists.parquet")
+    result = run_watchlist(spark, scratch, FakeClient, f"{scratch}/live")
+    landed = [json.loads(r.value) for r in spark.read.text(result.landing_dir).collect()]
+    assert [d["items"] for d in landed] == [FakeClient.PAGES["p2"][0][0]]
+    assert {r.table_name for r in result.manifest.collect()} >= {"songs"}
 
 
 def test_live_run_publishes_fetched_playlists(spark, scratch):

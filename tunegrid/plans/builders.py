@@ -17,26 +17,40 @@ from tunegrid.functions.items import album_fields, artist_fields, song_fields
 from tunegrid.operators import first_by_key
 from tunegrid.schema import require_columns
 
-# Item leaves each builder reads; passing them to the reader prunes the scan.
-ALBUM_PATHS = ["track.album.id", "track.album.name", "track.album.release_date",
-               "track.album.total_tracks", "track.album.external_urls"]
-ARTIST_PATHS = ["track.artists"]
-SONG_PATHS = ["added_at", "track.id", "track.name", "track.duration_ms", "track.popularity",
-              "track.external_urls", "track.album.id", "track.artists.id"]
+# The item leaf behind each column; passing them to the reader prunes the scan.
+PATHS = {
+    "albums": {"album_id": "track.album.id", "album_name": "track.album.name",
+               "release_date": "track.album.release_date", "total_tracks": "track.album.total_tracks",
+               "url": "track.album.external_urls"},
+    "artists": {"artist_id": "track.artists.id", "artist_name": "track.artists.name",
+                "external_url": "track.artists.external_urls"},
+    "songs": {"song_id": "track.id", "song_name": "track.name", "duration_ms": "track.duration_ms",
+              "url": "track.external_urls", "popularity": "track.popularity", "song_added": "added_at",
+              "album_id": "track.album.id", "artist_id": "track.artists.id"},
+}
+ALBUM_PATHS, ARTIST_PATHS, SONG_PATHS = ([*PATHS[name].values()] for name in ("albums", "artists", "songs"))
 ALL_PATHS = sorted(set(ALBUM_PATHS + ARTIST_PATHS + SONG_PATHS))
 
 
+def _chosen(name: str, fields, columns: Sequence[str] | None) -> list:
+    """The fields of table ``name`` that ``columns`` lists, or all."""
+    return [field for column, field in zip(PATHS[name], fields) if columns is None or column in columns]
+
+
 def _ordered(items: DataFrame, order: Sequence[str], fields, by: Sequence[str] = ()) -> DataFrame:
     require_columns(items, ["item", *order, *by])
     return items.select(*by, F.struct(*order).alias("__order"), *fields)
 
 
-def build_albums(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def build_albums(items: DataFrame, order: Sequence[str], by: Sequence[str] = (),
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """One row per album id (one NULL-id row when an item lacks a track or album id).
 
     With ``by`` (e.g. a snapshot id) the table is built independently per value.
+    ``columns`` (the key among them) leaves out the others and the item fields
+    they need; both hold for all three builders.
     """
-    rows = _ordered(items, order, album_fields(F.col("item")), by)
+    rows = _ordered(items, order, _chosen("albums", album_fields(F.col("item")), columns), by)
     return first_by_key(rows, [*by, "album_id"], ["__order"]).drop("__order")
 
 
@@ -53,19 +67,21 @@ def credits(items: DataFrame, order: Sequence[str], keep_empty: bool = False,
                         gen(F.col("item")["track"]["artists"]).alias("credit_pos", "credit"))
 
 
-def build_artists(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def build_artists(items: DataFrame, order: Sequence[str], by: Sequence[str] = (),
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-NULL artist id credited at any position."""
     rows = credits(items, order, by=by).where(F.col("credit")["id"].isNotNull())
     rows = rows.select(*by, F.struct(*order, "credit_pos").alias("__order"),
-                       *artist_fields(F.col("credit")))
+                       *_chosen("artists", artist_fields(F.col("credit")), columns))
     return first_by_key(rows, [*by, "artist_id"], ["__order"]).drop("__order")
 
 
-def build_songs(items: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def build_songs(items: DataFrame, order: Sequence[str], by: Sequence[str] = (),
+                columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-NULL track id, with its album and lead artist."""
     require_columns(items, ["item", *order, *by])
     rows = _ordered(items.where(F.col("item")["track"]["id"].isNotNull()), order,
-                    song_fields(F.col("item")), by)
+                    _chosen("songs", song_fields(F.col("item")), columns), by)
     return first_by_key(rows, [*by, "song_id"], ["__order"]).drop("__order")
 
 

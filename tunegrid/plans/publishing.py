@@ -20,6 +20,7 @@ from tunegrid import schema as S
 from tunegrid.functions.dates import parse_date_text, stamp_to_epoch_ms, utc_stamp
 from tunegrid.plans import builders as B
 from tunegrid.plans.catalog import canonical_items
+from tunegrid.plans.watchlist import watchlist_playlist_ids
 from tunegrid.session import work_dir
 from tunegrid.sinks import landing, publish as P
 from tunegrid.sinks.tables import read_written, write_parquet_dates, write_table
@@ -74,6 +75,8 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     one snapshot, built independently of every other snapshot. Each call lands in
     a folder of its own, and a day it touches is built anew from all documents
     landed for that day, the latest of each run, so earlier runs stay published.
+    The runs left out and the published files are recorded under ``<root>/skipped``
+    and ``<root>/manifest``, in a folder per call.
     """
     walks = walks_of(pages)
     good = walks.where("complete").select("run_id").join(runs.select("run_id"), "run_id")
@@ -102,8 +105,12 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     if snapshots:
         P.publish(tables, publish_root, snapshots=snapshots)
     items.unpersist()
-    return PipelineResult(landing_dir, publish_root, snapshots,
-                          skipped_runs(walks, runs), P.manifest(spark, publish_root))
+    reports = {"skipped": skipped_runs(walks, runs), "manifest": P.manifest(spark, publish_root)}
+    for name, report in reports.items():
+        path = f"{root}/{name}/batch={batch}"
+        report.write.parquet(path)
+        reports[name] = spark.read.schema(report.schema).parquet(path)
+    return PipelineResult(landing_dir, publish_root, snapshots, **reports)
 
 
 def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root: str,
@@ -112,28 +119,33 @@ def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root:
 
     Pages are written under ``<root>/pages`` before anything reads them, so the
     API is walked exactly once; each playlist's walk is one run, started at
-    the time this run began.
+    the time this run began. Items are landed as received. ``<root>/runs`` records
+    every run; one that failed has its error there and is not published.
     """
-    from tunegrid.sources.fetch import fetch_pages, parse_fetched
+    from tunegrid.sources.fetch import fetch_pages
 
     started = spark.range(1).select(F.current_timestamp().alias("t")).first().t
-    fetched = parse_fetched(fetch_pages(playlist_ids, client_factory, parallelism))
     run_id = F.abs(F.xxhash64("playlist_id", F.lit(started.isoformat())))
-    pages = fetched.withColumn("run_id", run_id).select(
-        "run_id", "playlist_id", "page_no", F.lit(None).cast("bigint").alias("item_offset"),
-        F.lit(None).cast("int").alias("page_limit"), F.lit(None).cast("bigint").alias("total"),
-        "next_url", "fetched_at", "items")
-    recorded_at = f"{root}/pages/run={time.time_ns():020d}"
-    pages.write.parquet(recorded_at)
-    recorded = spark.read.schema(S.API_PAGES).parquet(recorded_at)
-    runs = recorded.select("run_id", "playlist_id").distinct().select(
+    batch = f"run={time.time_ns():020d}"
+    fetch_pages(playlist_ids, client_factory, parallelism).withColumn("run_id", run_id).withColumnRenamed(
+        "items_json", "items").write.parquet(f"{root}/pages/{batch}")
+    fetched = spark.read.parquet(f"{root}/pages/{batch}")
+    runs = fetched.groupBy("run_id", "playlist_id").agg(
+        F.max("fetched_at").alias("finished_at"), F.max("error_message").alias("error_message")).select(
         "run_id", F.lit(None).cast("bigint").alias("link_id"),
         F.col("playlist_id").alias("playlist_link"), F.lit("scheduled").alias("trigger_kind"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.current_timestamp().alias("finished_at"), F.lit("succeeded").alias("status"),
-        F.lit(None).cast("int").alias("page_size"), F.lit(None).cast("string").alias(
-            "error_message"))
-    return run_pipeline(spark, recorded, runs, root)
+        F.lit(started).cast("timestamp").alias("started_at"), "finished_at",
+        F.when(F.col("error_message").isNull(), "succeeded").otherwise("failed").alias("status"),
+        F.lit(None).cast("int").alias("page_size"), "error_message")
+    runs.write.parquet(f"{root}/runs/{batch}")
+    return run_pipeline(spark, fetched.where("error_message IS NULL"),
+                        spark.read.schema(S.FETCH_RUNS).parquet(f"{root}/runs/{batch}"), root)
+
+
+def run_watchlist(spark: SparkSession, tables_dir: str, client_factory, root: str,
+                  parallelism: int | None = None) -> PipelineResult:
+    """:func:`run_live` for the playlists behind all active links of the watch list."""
+    return run_live(spark, watchlist_playlist_ids(spark, tables_dir), client_factory, root, parallelism)
 
 
 def published_entities(spark: SparkSession, root: str, snapshots=None) -> DataFrame:

@@ -13,8 +13,9 @@ return an object with two methods::
     first_page(playlist_id) -> {"items": [...], "next": url or None}
     next_page(url)          -> {"items": [...], "next": url or None}
 
-Any error from the client fails the task, and the job fails once Spark's task
-retries are used up: a playlist is fetched whole or not at all.
+An error from the client ends the walk of that playlist alone: a row without items
+records it, and the other playlists go on. A client that should try again does so
+itself.
 """
 
 from __future__ import annotations
@@ -28,37 +29,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegrid.schema import ITEM
-
 FETCHED = T.StructType([
     T.StructField("playlist_id", T.StringType()),
     T.StructField("page_no", T.IntegerType()),
     T.StructField("next_url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("items_json", T.ArrayType(T.StringType())),
+    T.StructField("error_message", T.StringType()),
 ])
 
 
 def _walk(client, playlist_id: str):
-    page = client.first_page(playlist_id)
-    page_no = 0
-    while True:
-        items = page.get("items") or []
-        nxt = page.get("next")
-        yield {
-            "playlist_id": playlist_id, "page_no": page_no, "next_url": nxt,
-            "fetched_at": dt.datetime.now(dt.timezone.utc),
-            "items_json": [json.dumps(it, ensure_ascii=False) for it in items],
-        }
-        if not nxt:
+    page_no, url = 0, None
+    while page_no == 0 or url:
+        row = dict.fromkeys(FETCHED.fieldNames()) | {"playlist_id": playlist_id, "page_no": page_no}
+        try:
+            page = client.next_page(url) if url else client.first_page(playlist_id)
+        except Exception as error:
+            yield row | {"fetched_at": dt.datetime.now(dt.timezone.utc),
+                         "error_message": f"{type(error).__name__}: {error}"}
             return
-        page = client.next_page(nxt)
+        url = page.get("next")
+        yield row | {
+            "next_url": url, "fetched_at": dt.datetime.now(dt.timezone.utc),
+            "items_json": [json.dumps(it, ensure_ascii=False) for it in page.get("items") or []],
+        }
         page_no += 1
 
 
 def fetch_pages(playlist_ids: DataFrame, client_factory: Callable[[], object],
                 parallelism: int | None = None) -> DataFrame:
-    """``(playlist_id, page_no, next_url, fetched_at, items_json)`` for every page.
+    """``(playlist_id, page_no, next_url, fetched_at, items_json, error_message)`` for every page.
 
     ``playlist_ids`` has a ``playlist_id`` column; ids are de-duplicated so
     each playlist is requested once. ``parallelism`` (number of tasks, by default
@@ -73,12 +74,6 @@ def fetch_pages(playlist_ids: DataFrame, client_factory: Callable[[], object],
         for batch in batches:
             for playlist_id in batch["playlist_id"]:
                 for page in _walk(client, playlist_id):
-                    yield pd.DataFrame([page], columns=FETCHED.fieldNames())
+                    yield pd.DataFrame([page], dtype=object)
 
     return ids.mapInPandas(run, FETCHED)
-
-
-def parse_fetched(fetched: DataFrame) -> DataFrame:
-    """Fetched pages with ``items`` parsed by the fixed item schema (the ``api_pages`` shape)."""
-    items = F.transform("items_json", lambda s: F.from_json(s, ITEM))
-    return fetched.select("playlist_id", "page_no", "next_url", "fetched_at", items.alias("items"))

@@ -130,9 +130,9 @@ def current_items(pages: DataFrame, runs: DataFrame, positions: bool = False):
                               keep=("playlist_id",))
 
 
-def observed_items(first: DataFrame, runs: DataFrame, positions: bool = False) -> DataFrame:
+def observed_items(first: DataFrame, runs: DataFrame) -> DataFrame:
     """Items of every run present in ``runs``, with ``started_at`` and its UTC ``day``."""
     from tunegrid.functions.dates import utc_date
 
     run_days = runs.select("run_id", "started_at", utc_date(F.col("started_at")).alias("day"))
-    return page_items(first, positions=positions).join(run_days, "run_id")
+    return page_items(first.join(run_days, "run_id"), keep=("started_at", "day"))
