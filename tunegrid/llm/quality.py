@@ -1,15 +1,14 @@
 """Quality classifier learned from rules that only sometimes agree.
 
 Six labellers look at simple properties of a text (upper case, punctuation,
-doubled marks, lone marks, letters, repeated words) and call it good, bad, or abstain. An
-expectation-maximisation loop estimates from their agreement how reliable each
+doubled marks, lone marks, letters, repeated words) and call it good, bad, or
+abstain. An expectation-maximisation loop estimates from their agreement how reliable each
 of them is, without any labelled text, and gives every pattern of votes the
 probability that the text is good. Vote patterns are counted over all documents;
-there are at most 3**5.
+there are at most 3**6.
 
 These probabilities train a linear scorer on hashed groups of three bytes and on
-repeated words, which
-also judges texts that the rules are silent about. It is fitted on a sample of
+repeated words, which also judges texts that the rules are silent about. It is fitted on a sample of
 about ``train_texts`` documents, spread evenly by a hash of their ids, and then
 scores every whole text.
 
