@@ -107,3 +107,18 @@ def test_near_copies_share_a_class(spark):
     left = near_dedup.drop_near_duplicates(frame)
     assert left.columns == frame.columns
     assert {r.doc_id for r in left.collect()} == {*least.values(), 1000, 1001, 1002, 1003, None}
+
+
+def test_all_copies_among_texts_of_one_template_are_found(spark):
+    """Each text resembles thousands of others almost enough, and one enough."""
+    rng = random.Random(8)
+    template, docs = [f"w{i}" for i in range(100)], []
+    for pair in range(1500):
+        at = rng.randint(5, 80)
+        own = template[:at] + [f"own{pair}_{i}" for i in range(9)] + template[at + 9:]
+        docs += [(2 * pair, " ".join(own)), (2 * pair + 1, " ".join(edited(rng, own, 1)))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()}
+    similar = [d for d, text in docs[::2] if jaccard(text, docs[d + 1][1]) >= 0.8]
+    assert len(similar) > 1400
+    assert [d for d in similar if classes[d] != classes[d + 1]] == []

@@ -11,9 +11,13 @@ with a hub, the member that shares most sketches with others, which links most
 copies to the text they stem from. And all members are sorted by their next
 sketches, so that those which agree in several of them stand side by side, and
 neighbours are compared: that finds the closest texts of a document that resembles
-no hub. The work grows with the number of documents, whatever the size of a group. Links are verified on whole texts: a
-banded alignment of their words settles close pairs, and the exact share of common
-k-mers the rest.
+no hub. Links are verified on whole texts: a banded alignment of their words settles
+close pairs, and the exact share of common k-mers the rest.
+
+That joins most of each group, whatever its size. What can still be missing are links
+between members of one sketch that are in different classes so far. An exact prefix
+filter finds them all: if the k-mers of each text are sorted rarest first, two similar
+texts share one near the start.
 
 The similarity of two texts is the Jaccard similarity of their sets of k-mers; a
 text of fewer than five words is one k-mer.
@@ -38,6 +42,8 @@ WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
 STEP_BYTES = 1 << 20
 #: How many rows further a document is compared with its neighbours.
 REACH = 2
+#: Counts of k-mers are kept in so many places, in blocks of so many.
+PLACE_BITS, BLOCK = 22, 1 << 14
 
 
 def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +184,6 @@ def _neighbours(rows: DataFrame) -> DataFrame:
 
 def _candidates(sketches: DataFrame) -> DataFrame:
     """``(a, b)``, ``a < b``: each member of a sketch with its hub and neighbours."""
-    sketches = sketches.distinct().checkpoint()
     shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     rows = sketches.join(shared, "sketch")
     support = rows.groupBy("id").agg(F.sum("members").alias("support"))
@@ -189,12 +194,8 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return to_hubs.unionByName(_neighbours(rows)).where("a <> b").distinct()
 
 
-def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = WORDS,
-               similarity: float = SIMILARITY, sketches: int = SKETCHES) -> DataFrame:
-    """``(a, b)``, ``a < b``: verified links that connect each group of near duplicates."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
-        F.col("id").isNotNull() & F.col("text").isNotNull())
-    pairs = _candidates(_sketch_rows(texts, k, sketches))
+def _verified(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar."""
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +208,125 @@ def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         verify, "a bigint, b bigint").distinct()
 
 
+def _unsettled(sketches: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, class)`` of documents that share a sketch with a class they are not linked to.
+
+    Where a sketch has two members, they have been compared.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+    classes = connected_components(ends, links)
+    rows = sketches.select("id", "sketch").join(classes, "id", "left").select(
+        "id", "sketch", F.coalesce("component", "id").alias("class"))
+    mixed = rows.groupBy("sketch").agg(
+        F.count(F.lit(1)).alias("members"), F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "members > 2 and least < most").select("sketch")
+    return rows.join(mixed, "sketch").select("id", "class").distinct()
+
+
+def _kmer_sets(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different k-mers of each text, and the positions of their texts."""
+    hashes, sizes = _kmers(texts, k)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, doc))
+    hashes, doc = hashes[order], doc[order]
+    new = np.append(True, (np.diff(doc) != 0) | (hashes[1:] != hashes[:-1]))[:len(doc)]
+    return hashes[new], doc[new]
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def _count_kmers(texts: DataFrame, k: int) -> np.ndarray:
+    """In how many texts the k-mers of each place occur."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << PLACE_BITS, np.uint32)
+        for batch in batches:
+            rows = batch.column("text").to_pylist()
+            for part in slices(list(map(len, rows)), STEP_BYTES):
+                np.add.at(counts, _places(_kmer_sets(rows[part], k)[0]), 1)
+        blocks = counts.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(1))
+        yield pa.RecordBatch.from_arrays([
+            pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
+
+    def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK, np.uint32)
+        for batch in group:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_py(), np.uint32)
+            block = batch.column("block")[0].as_py()
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tobytes()], pa.binary())],
+                                         ["block", "counts"])
+
+    schema, counts = "block bigint, counts binary", np.zeros((1 << PLACE_BITS) // BLOCK * BLOCK, np.uint32)
+    for row in texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
+        counts[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.uint32)
+    return counts
+
+
+def _rare_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
+    """``(kmer, class, id, size, at)``: the k-mers of which similar texts share at least one.
+
+    ``at`` is the position among the ``size`` k-mers of the text, rarest first. Any order that
+    is the same for all texts gives all similar pairs, so k-mers may share a place in the counts.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_count_kmers(texts, k))
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("text").to_pylist()
+            for part in slices(list(map(len, rows)), STEP_BYTES):
+                hashes, doc = _kmer_sets(rows[part], k)
+                often = counts.value[_places(hashes)]
+                order = np.lexsort((hashes, often, doc))
+                hashes, often = hashes[order], often[order]
+                sizes = np.bincount(doc, minlength=part.stop - part.start)
+                at, size = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc], sizes[doc]
+                # A k-mer that no other text has pairs nothing.
+                keep = np.flatnonzero((size - at >= similarity * size - 1e-6) & (often > 1))
+                of = pa.array(doc[keep] + part.start)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(hashes[keep].view(np.int64)), batch.column("class").take(of), batch.column("id").take(of),
+                    pa.array(size[keep]), pa.array(at[keep])], ["kmer", "class", "id", "size", "at"])
+
+    return texts.select("id", "class", "text").mapInArrow(
+        start, "kmer bigint, class bigint, id bigint, size bigint, at bigint")
+
+
+def _pairs_between_classes(texts: DataFrame, k: int, similarity: float) -> DataFrame:
+    """``(a, b)``, ``a < b``: all pairs of different classes that can be similar.
+
+    Classes are paired first, so members of one class never meet.
+    """
+    rows = _rare_kmers(texts, k, similarity).checkpoint()
+    share = similarity / (1 + similarity)
+    # Of two texts the one with fewer k-mers has a common one even nearer to its start.
+    short = rows.where(F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6)
+    groups = lambda side, name: side.select("kmer", F.col("class").alias(name)).distinct()
+    met = groups(rows, "class_l").join(groups(short, "class_s"), "kmer").where("class_l <> class_s")
+    named = lambda side, end: side.select("kmer", *[F.col(c).alias(f"{c}_{end}") for c in ("class", "id", "size", "at")])
+    least = share * (F.col("size_l") + F.col("size_s")) - 1e-6  # so many k-mers must be common
+    return met.join(named(short, "s"), ["kmer", "class_s"]).join(named(rows, "l"), ["kmer", "class_l"]).where(
+        (F.col("size_s") <= F.col("size_l")) & (F.col("size_s") - F.col("at_s") >= least)
+        & (F.col("size_l") - F.col("at_l") >= least)).select(
+        F.least("id_s", "id_l").alias("a"), F.greatest("id_s", "id_l").alias("b")).distinct()
+
+
+def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = WORDS,
+               similarity: float = SIMILARITY, sketches: int = SKETCHES) -> DataFrame:
+    """``(a, b)``, ``a < b``: verified links that connect each group of near duplicates."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
+        F.col("id").isNotNull() & F.col("text").isNotNull())
+    rows = _sketch_rows(texts, k, sketches).distinct().checkpoint()
+    links = _verified(_candidates(rows), texts, k, similarity).checkpoint()
+    unsettled = _unsettled(rows, links).checkpoint()
+    if unsettled.isEmpty():
+        return links
+    pairs = _pairs_between_classes(texts.join(unsettled, "id"), k, similarity)
+    return links.unionByName(_verified(pairs, texts, k, similarity))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``(doc_id, class_id, n_links)``: one row per document."""
     links = near_links(docs, id_col, text_col, **options).checkpoint()
