@@ -110,6 +110,48 @@ def test_license_signatures(spark, text, labels):
     assert licenses.license_report(docs_frame(spark, [text])).first().labels == labels
 
 
+#: A usual way to name each license, or a sentence of its text.
+LICENSE_TEXTS = {
+    "mit": "The above copyright notice and this permission notice shall be included in all copies or substantial portions",
+    "mit-0": "MIT No Attribution", "apache-1.1": "Apache Software License, Version 1.1",
+    "apache-2.0": "http://www.apache.org/licenses/LICENSE-2.0", "gpl": "licensed under the GPL",
+    "gpl-1.0": "GNU General Public License, v. 1", "gpl-2.0": "GNU GPL v2", "gpl-3.0": "GPLv3",
+    "lgpl": "under the LGPL", "lgpl-2.0": "GNU Library General Public License v. 2",
+    "lgpl-2.1": "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of",
+    "lgpl-3.0": "LGPL-3.0", "agpl-3.0": "AGPLv3", "gfdl-1.3": "GNU Free Documentation License, v. 1.3",
+    "bsd": "BSD License", "bsd-2-clause": "Simplified BSD License",
+    "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse",
+    "bsd-4-clause": "All advertising materials mentioning features or use of this software must display the following",
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+            " hereby granted. THE SOFTWARE IS PROVIDED",
+    "isc": "ISC License", "zlib": "Altered source versions must be plainly marked as such", "mpl": "Mozilla Public License",
+    "mpl-1.1": "MPL 1.1", "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "epl": "Eclipse Public License", "epl-1.0": "EPL v1.0", "epl-2.0": "Eclipse Public License v. 2.0", "cddl-1.0": "CDDL 1.0",
+    "cpl-1.0": "Common Public License", "eupl-1.2": "Licensed under the EUPL", "artistic": "the Artistic License",
+    "artistic-1.0": "Artistic License 1.0", "artistic-2.0": "Artistic License v. 2.0",
+    "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy",
+    "psf-2.0": "PSF is making Python available to Licensee on an \"AS IS\" basis", "ruby": "Ruby License",
+    "php-3.01": "This product includes PHP software, freely available from", "postgresql": "PostgreSQL License",
+    "openssl": "software developed by the OpenSSL Project for use in the OpenSSL Toolkit", "unlicense": "The Unlicense",
+    "wtfpl": "WTFPL", "ncsa": "to deal with the Software without restriction", "ms-pl": "Microsoft Public License",
+    "ms-rl": "Microsoft Reciprocal License", "ofl-1.1": "SIL Open Font License, v. 1.1", "odbl-1.0": "Open Database License",
+    "odc-by-1.0": "Open Data Commons Attribution License", "afl-3.0": "Academic Free License v. 3.0",
+    "osl-3.0": "Open Software License 3.0", "upl-1.0": "The Universal Permissive License (UPL), Version 1.0",
+    "cecill-2.1": "CeCILL License", "vim": "Vim License", "cc0-1.0": "CC0 1.0 Universal",
+    "cc-by-3.0": "CC BY 3.0", "cc-by-4.0": "https://creativecommons.org/licenses/by/4.0/", "cc-by-sa-3.0": "CC BY-SA 3.0",
+    "cc-by-sa-4.0": "Creative Commons Attribution-ShareAlike 4.0", "cc-by-nc-4.0": "CC BY-NC 4.0",
+    "cc-by-nd-4.0": "CC BY-ND 4.0", "proprietary": "All rights reserved.",
+}
+
+
+def test_each_license_is_found_by_a_usual_text(spark):
+    assert set(LICENSE_TEXTS) == {rule[2] for rule in licenses.rules()} - {"apache"}
+    names = list(LICENSE_TEXTS)
+    got = {names[r.doc_id]: set(r.labels.split(",")) - set(r.base_labels.split(","))
+           for r in licenses.license_report(docs_frame(spark, LICENSE_TEXTS.values())).collect()}
+    assert got == {name: {name} for name in names}
+
+
 def test_every_signature_starts_with_a_keyword():
     rules = licenses.rules()
     assert len(rules) > 300
