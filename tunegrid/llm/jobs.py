@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrid.llm import (bpe, chat_format, decontaminate, exact_dedup, language_id, licenses, near_dedup,
-                          quality, substring_dedup, token_store)
+                          quality, repeats, substring_dedup, token_store, vector_codes,
+                          vector_links)
 from tunegrid.session import work_dir
 from tunegrid.sources.tables import read_table
 
@@ -91,3 +93,33 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is worth training on."""
     return quality.classify_quality(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every vector, how far it is off, and how far its label's vectors are off together."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"), keep=("label",))
+    codes = codes.checkpoint()
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    entries = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Passages of each document that repeat back to back, the one repeated most, and the rest."""
+    # Runs are in order, so the first of equally repeated ones stays.
+    most = F.aggregate(F.col("runs"), F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return repeats.collapse_repeats(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near duplicates each vector has, and the group that it belongs to."""
+    return vector_links.link_vectors(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
