@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["api_pages", "fetch_runs", "watched_playlists", "landed_files"]
+TABLES = ["api_pages", "fetch_runs", "watched_playlists", "landed_files", "recorded_responses"]
 
 
 def _norm(v):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunegrid.sources import landed as L
-from tunegrid.sources.fetch import fetch_pages
+from tunegrid.sources.fetch import fetch_pages, last_attempts
 
 # Made-up landed files, including deliberately broken ones.
 DOCS = [
@@ -98,6 +98,35 @@ def test_fetch_walks_every_page_in_order(spark):
     assert pages.where("error_message IS NOT NULL").count() == 0
 
 
+class OddClient:
+    """Answers made up for the test, most of them damaged; one playlist works the second time."""
+
+    PAGES = {"none": None, "no items": {"next": None}, "null items": {"items": None, "next": None}, "no next": {"items": []},
+             "odd link": {"items": [], "next": 7}, "circle": {"items": [1], "next": "circle"}, "good": {"items": [], "next": ""}}
+
+    def __init__(self):
+        self.asked = 0
+
+    def first_page(self, playlist_id):
+        if playlist_id == "late":
+            self.asked += 1
+            return {"items": [1], "next": None} if self.asked > 1 else None
+        return self.PAGES[playlist_id]
+
+    next_page = first_page
+
+
+def test_damaged_answers_are_errors_of_one_playlist(spark):
+    ids = spark.createDataFrame([(p,) for p in [*OddClient.PAGES, "late", "unknown"]], "playlist_id string")
+    fetched = fetch_pages(ids, OddClient, parallelism=1).persist()
+    last = last_attempts(fetched).collect()
+    errors = {r.playlist_id: r.error_message for r in last if r.error_message}
+    assert set(errors) == {*OddClient.PAGES, "unknown"} - {"good"} and "lead back to circle" in errors["circle"]
+    assert {(r.playlist_id, r.attempt, tuple(r.items_json)) for r in last if r.playlist_id in ("good", "late")} == {
+        ("good", 1, ()), ("late", 2, ("1",))}
+    assert fetched.where("playlist_id = 'none'").count() == 2
+
+
 def test_failing_playlist_leaves_the_others_alone(spark, scratch):
     from tunegrid.plans.publishing import published_entities, run_live
 
@@ -107,7 +136,7 @@ def test_failing_playlist_leaves_the_others_alone(spark, scratch):
         runs = {r.playlist_link: r for r in spark.read.parquet(f"{scratch}/{page}/runs").collect()}
         assert (runs["p1"].status, runs["p1"].error_message) == ("failed", "RuntimeError: API error")
         assert (runs["p2"].status, runs["p2"].error_message) == ("succeeded", None)
-        assert [r.run_id for r in result.skipped.collect()] == [runs["p1"].run_id]
+        assert [(r.run_id, r.playlist_id) for r in result.skipped.collect()] == [(runs["p1"].run_id, "p1")]
         songs = published_entities(spark, result.publish_root).where("table_name = 'songs'")
         assert [r.entity_id for r in songs.collect()] == ["d"]
 

@@ -65,7 +65,7 @@ def test_landing_keeps_every_field_null_and_character(spark, scratch):
                       T.StructField("items", item_schema)]))
     out = landing.land_documents(docs, f"{scratch}/landing")
     texts = [r.value for r in spark.read.text(out).collect()]
-    assert len(texts) == 1
+    assert len(texts) == len(out) == 1 and "/fetch_date=2025-03-01/" in out[0]
     doc = json.loads(texts[0])
     assert doc["items"][0] == {"added_at": "2025-03-01", "note": None}
     assert "東京 é" in texts[0]

@@ -112,3 +112,13 @@ def test_replayed_batch_changes_nothing(spark, scratch):
         os.remove(os.path.join(commits, name))
     lz.run(ST.run_songs_upsert)
     assert sorted(ST.read_songs_upsert(spark, lz.output()).collect()) == before
+
+
+def test_entry_that_is_no_object_costs_only_its_own_values(spark, scratch):
+    """The second entry is made up to be damaged; the first one must stay."""
+    lz = Landing(spark, scratch)
+    text = json.dumps({"items": [*json.loads(F1[3])["items"][:1], 5]})
+    lz.land((9, *F1[1:3], text))
+    lz.run(ST.run_incremental_snapshots)
+    got = {(r.table_name, r.entity_id) for r in ST.read_incremental_snapshots(spark, lz.output()).collect()}
+    assert got == {("songs", "t1"), ("albums", "al-t1"), ("albums", None), ("artists", "ar-t1")}

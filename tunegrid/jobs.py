@@ -68,6 +68,8 @@ JOBS = {
     "playlist_id_from_link": watchlist.playlist_id_from_link_job,
     "watchlist_playlist_ids": watchlist.watchlist_playlist_ids,
     "fetch_normalize_publish": publishing.fetch_normalize_publish,
+    "live_fetch_pages": publishing.live_fetch_pages,
+    "fetch_watchlist_publish": publishing.fetch_watchlist_publish,
     "snapshot_as_of": publishing.snapshot_as_of,
     "publish_snapshots": publishing.publish_snapshots,
     "snapshot_manifest": publishing.snapshot_manifest,

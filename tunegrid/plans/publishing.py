@@ -8,6 +8,9 @@ build albums, artists and songs per daily snapshot, and publish them.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import re
 import time
 from dataclasses import dataclass
 
@@ -23,10 +26,13 @@ from tunegrid.plans.catalog import canonical_items
 from tunegrid.plans.watchlist import watchlist_playlist_ids
 from tunegrid.session import work_dir
 from tunegrid.sinks import landing, publish as P
+from tunegrid.sinks.cleanup import remove_folder
 from tunegrid.sinks.tables import read_written, write_parquet_dates, write_table
 from tunegrid.sources import landed as L
+from tunegrid.sources.fetch import fetch_pages, last_attempts
 from tunegrid.sources.pages import first_copies_of, walks_of
-from tunegrid.sources.tables import read_pages, read_runs, read_table
+from tunegrid.sources.recorded import fetch_recorded
+from tunegrid.sources.tables import read_pages, read_runs, read_table, table_path
 
 DAY_MS = 86_400_000
 
@@ -67,6 +73,18 @@ class PipelineResult:
     manifest: DataFrame
 
 
+DOCUMENT_KEYS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("playlist_id", T.StringType())])
+
+
+def _report(reports: dict[str, DataFrame], root: str, batch: str) -> dict[str, DataFrame]:
+    """Write each report to a folder of this call and return it as read back."""
+    for name, report in reports.items():
+        path = f"{root}/{name}/{batch}"
+        report.write.parquet(path)
+        reports[name] = report.sparkSession.read.schema(report.schema).parquet(path)
+    return reports
+
+
 def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
                  root: str) -> PipelineResult:
     """Land every complete run and publish daily snapshots of the three tables under ``root``.
@@ -74,62 +92,83 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     ``snapshot_ms`` is 00:00 UTC of the run's start date; runs of one day form
     one snapshot, built independently of every other snapshot. Each call lands in
     a folder of its own, and a day it touches is built anew from all documents
-    landed for that day, the latest of each run, so earlier runs stay published.
-    The runs left out and the published files are recorded under ``<root>/skipped``
-    and ``<root>/manifest``, in a folder per call.
+    landed for that day, the latest of each run, so earlier runs stay published; other
+    days are not read. A day whose runs have no items gets empty tables. The runs left out
+    and the published files are recorded under ``<root>/skipped`` and
+    ``<root>/manifest``, in a folder per call.
     """
     walks = walks_of(pages)
     good = walks.where("complete").select("run_id").join(runs.select("run_id"), "run_id")
     docs = assemble(first_copies_of(pages, good), runs)
     docs = docs.withColumn("stamp", utc_stamp(F.col("started_at")))
-    batch = f"{time.time_ns():020d}"
-    landing_dir = f"{root}/landing"
-    landing.land_documents(docs, f"{landing_dir}/batch={batch}")
-
-    keys = T.StructType([T.StructField("run_id", T.LongType()),
-                         T.StructField("playlist_id", T.StringType())])
-    landed = landing.read_landed(spark, landing_dir, T.ArrayType(S.ITEM), keys)
-    # One row per landed document, without its items.
-    in_path = lambda name: F.regexp_extract("file_path", f"/{name}=([^/]+)/", 1)
-    landed = landed.withColumn("batch", in_path("batch"))
-    headers = landed.select("batch", "run_id", in_path("fetch_date").alias("fetch_date"))
-    touched = headers.where(F.col("batch") == batch).select("fetch_date").distinct()
-    latest = headers.join(touched, "fetch_date", "left_semi").groupBy("run_id").agg(F.max("batch").alias("batch"))
-    landed = landed.join(latest, ["run_id", "batch"], "left_semi").withColumn(
-        "snapshot_ms", F.floor(stamp_to_epoch_ms(F.col("stamp")) / DAY_MS) * DAY_MS)
-    items = landed.select("snapshot_ms", "run_id", F.posexplode("items").alias("pos", "item"))
-    items = items.persist()
-    snapshots = sorted(r[0] for r in items.select("snapshot_ms").distinct().collect())
-    tables = B.build_tables(items, ["run_id", "pos"], by=["snapshot_ms"])
-    publish_root = f"{root}/published"
-    if snapshots:
-        P.publish(tables, publish_root, snapshots=snapshots)
+    batch = f"batch={time.time_ns():020d}"
+    landing_dir, publish_root = f"{root}/landing", f"{root}/published"
+    paths = landing.land_documents(docs, f"{landing_dir}/{batch}")
+    days = sorted({found[1] for path in paths if (found := re.search(r"/fetch_date=([0-9-]+)/", path))})
+    snapshots = [calendar.timegm(time.strptime(day, "%Y-%m-%d")) * 1000 for day in days]
+    if days:
+        landed = landing.read_landed(spark, [f"{landing_dir}/batch=*/fetch_date={day}" for day in days],
+                                     T.ArrayType(S.ITEM), DOCUMENT_KEYS)
+        landed = landed.withColumn("batch", F.regexp_extract("file_path", "/batch=([^/]+)/", 1))
+        # One row per landed document, without its items.
+        latest = landed.groupBy("run_id").agg(F.max("batch").alias("batch"))
+        landed = landed.join(latest, ["run_id", "batch"], "left_semi").withColumn(
+            "snapshot_ms", F.floor(stamp_to_epoch_ms(F.col("stamp")) / DAY_MS) * DAY_MS)
+        items = landed.select("snapshot_ms", "run_id", F.posexplode("items").alias("pos", "item")).persist()
+        P.publish(B.build_tables(items, ["run_id", "pos"], by=["snapshot_ms"]), publish_root, snapshots=snapshots)
+        items.unpersist()
+    return PipelineResult(landing_dir, publish_root, snapshots, **_report(
+        {"skipped": skipped_runs(walks, runs), "manifest": P.manifest(spark, publish_root)}, root, batch))
+
+
+def publish_fetch(spark: SparkSession, pages: DataFrame, outcomes: DataFrame, started: dt.datetime, root: str,
+                  keep_raw: bool = True) -> PipelineResult:
+    """Land what one fetch received and publish it as a snapshot of its own.
+
+    ``pages`` holds ``(playlist_id, page_no, items)`` with items as JSON text, and
+    ``outcomes`` one row per requested playlist with its ``error_message``, or NULL. The
+    snapshot is named after the second in which the fetch started and leaves all others as
+    they are. Playlists come in the order of their ids. Under ``root``, ``landing`` gets one
+    document per fetched playlist, ``outcomes`` what became of each, ``manifest`` the
+    published files. Without ``keep_raw`` the landed documents are deleted once all
+    is published; if anything fails before, they stay.
+    """
+    snapshot = int(started.timestamp()) * 1000
+    batch = f"run={snapshot}-{time.time_ns():020d}"
+    landing_dir, publish_root = f"{root}/landing/{batch}", f"{root}/published"
+    documents = pages.select("playlist_id", "page_no", "items").groupBy("playlist_id").agg(
+        F.array_sort(F.collect_list(F.struct("page_no", "items"))).alias("pages")).select(
+        F.lit(snapshot).alias("run_id"), "playlist_id", F.flatten("pages.items").alias("items"),
+        utc_stamp(F.lit(started)).alias("stamp"))
+    paths = landing.land_documents(documents, landing_dir)
+    empty = spark.createDataFrame([], T.StructType([*DOCUMENT_KEYS, T.StructField("items", T.ArrayType(S.ITEM))]))
+    landed = landing.read_landed(spark, paths, T.ArrayType(S.ITEM), DOCUMENT_KEYS) if paths else empty
+    items = landed.select("playlist_id", F.posexplode("items").alias("pos", "item")).persist()
+    P.publish(B.build_tables(items, ["playlist_id", "pos"]), publish_root, snapshot_ms=snapshot)
     items.unpersist()
-    reports = {"skipped": skipped_runs(walks, runs), "manifest": P.manifest(spark, publish_root)}
-    for name, report in reports.items():
-        path = f"{root}/{name}/batch={batch}"
-        report.write.parquet(path)
-        reports[name] = spark.read.schema(report.schema).parquet(path)
-    return PipelineResult(landing_dir, publish_root, snapshots, **reports)
+    reports = _report({"outcomes": outcomes, "manifest": P.manifest(spark, publish_root)}, root, batch)
+    if not keep_raw:
+        remove_folder(spark, landing_dir)
+    skipped = reports["outcomes"].where("error_message IS NOT NULL")
+    return PipelineResult(landing_dir, publish_root, [snapshot], skipped, reports["manifest"])
 
 
-def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root: str,
-             parallelism: int | None = None) -> PipelineResult:
-    """Fetch the playlists from the API now, record the pages, then run the pipeline.
+def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root: str, parallelism: int | None = None,
+             pause_seconds: float = 0, keep_raw: bool = True) -> PipelineResult:
+    """Fetch the playlists from the API now and publish them as a snapshot of this run.
 
     Pages are written under ``<root>/pages`` before anything reads them, so the
-    API is walked exactly once; each playlist's walk is one run, started at
-    the time this run began. Items are landed as received. ``<root>/runs`` records
-    every run; one that failed has its error there and is not published.
+    API is walked exactly once. Items are landed as received. ``<root>/runs`` records
+    every playlist's run; one that failed twice, ``pause_seconds`` apart, has its error
+    there and is not published. Without ``keep_raw`` pages and landed documents go once
+    the snapshot is published.
     """
-    from tunegrid.sources.fetch import fetch_pages
-
-    started = spark.range(1).select(F.current_timestamp().alias("t")).first().t
+    started = dt.datetime.now(dt.timezone.utc)
     run_id = F.abs(F.xxhash64("playlist_id", F.lit(started.isoformat())))
     batch = f"run={time.time_ns():020d}"
-    fetch_pages(playlist_ids, client_factory, parallelism).withColumn("run_id", run_id).withColumnRenamed(
-        "items_json", "items").write.parquet(f"{root}/pages/{batch}")
-    fetched = spark.read.parquet(f"{root}/pages/{batch}")
+    fetch_pages(playlist_ids, client_factory, parallelism, pause_seconds=pause_seconds).withColumn(
+        "run_id", run_id).withColumnRenamed("items_json", "items").write.parquet(f"{root}/pages/{batch}")
+    fetched = last_attempts(spark.read.parquet(f"{root}/pages/{batch}"))
     runs = fetched.groupBy("run_id", "playlist_id").agg(
         F.max("fetched_at").alias("finished_at"), F.max("error_message").alias("error_message")).select(
         "run_id", F.lit(None).cast("bigint").alias("link_id"),
@@ -138,14 +177,54 @@ def run_live(spark: SparkSession, playlist_ids: DataFrame, client_factory, root:
         F.when(F.col("error_message").isNull(), "succeeded").otherwise("failed").alias("status"),
         F.lit(None).cast("int").alias("page_size"), "error_message")
     runs.write.parquet(f"{root}/runs/{batch}")
-    return run_pipeline(spark, fetched.where("error_message IS NULL"),
-                        spark.read.schema(S.FETCH_RUNS).parquet(f"{root}/runs/{batch}"), root)
+    recorded = spark.read.schema(S.FETCH_RUNS).parquet(f"{root}/runs/{batch}")
+    good = recorded.where("error_message IS NULL").select("run_id")
+    result = publish_fetch(spark, fetched.join(good, "run_id", "left_semi"), recorded.select(
+        "run_id", F.col("playlist_link").alias("playlist_id"), "error_message"), started, root, keep_raw)
+    if not keep_raw:
+        remove_folder(spark, f"{root}/pages/{batch}")
+    return result
 
 
-def run_watchlist(spark: SparkSession, tables_dir: str, client_factory, root: str,
-                  parallelism: int | None = None) -> PipelineResult:
+def run_watchlist(spark: SparkSession, tables_dir: str, client_factory, root: str, parallelism: int | None = None,
+                  pause_seconds: float = 300, keep_raw: bool = True) -> PipelineResult:
     """:func:`run_live` for the playlists behind all active links of the watch list."""
-    return run_live(spark, watchlist_playlist_ids(spark, tables_dir), client_factory, root, parallelism)
+    return run_live(spark, watchlist_playlist_ids(spark, tables_dir), client_factory, root, parallelism,
+                    pause_seconds, keep_raw)
+
+
+def run_recorded(spark: SparkSession, tables_dir: str, started: dt.datetime, root: str,
+                 keep_raw: bool = False) -> PipelineResult:
+    """:func:`run_watchlist` against the recorded API, as it answered at ``started``."""
+    pages, outcomes = fetch_recorded(watchlist_playlist_ids(spark, tables_dir),
+                                     read_table(spark, tables_dir, "recorded_responses"), started)
+    entries = F.try_variant_get(F.parse_json("body"), "$.items", "array<variant>")
+    pages = pages.withColumn("items", F.transform(entries, lambda entry: F.to_json(entry)))
+    return publish_fetch(spark, pages, outcomes, started, root, keep_raw)
+
+
+RECORDED_RUNS = [dt.datetime(2026, 1, 2, hour, tzinfo=dt.timezone.utc) for hour in (6, 18)]
+
+
+def live_fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of all active watched playlists, landed as the API sent them at the first recorded run.
+
+    The outcome of every playlist, with the error of a failed one, is landed beside them.
+    """
+    folder = work_dir(spark, "live_fetch_pages")
+    pages, outcomes = fetch_recorded(watchlist_playlist_ids(spark, tables_dir),
+                                     read_table(spark, tables_dir, "recorded_responses"), RECORDED_RUNS[0])
+    pages.write.parquet(f"{folder}/pages")
+    outcomes.write.parquet(f"{folder}/outcomes")
+    return spark.read.schema(pages.schema).parquet(f"{folder}/pages")
+
+
+def fetch_watchlist_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two scheduled runs of a day, from watched links to published tables, each a lasting snapshot."""
+    root = work_dir(spark, "fetch_watchlist_publish")
+    for started in RECORDED_RUNS:
+        result = run_recorded(spark, tables_dir, started, root)
+    return published_entities(spark, result.publish_root)
 
 
 def published_entities(spark: SparkSession, root: str, snapshots=None) -> DataFrame:
@@ -211,18 +290,22 @@ def snapshot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every complete recorded run as raw JSON and check the read-back items."""
-    pages = read_pages(spark, tables_dir)
+    """Land every complete recorded run as raw JSON and check the read-back items.
+
+    Pages are read with the fields that their files have, so items keep those that the
+    library's own schema doesn't know.
+    """
+    pages = S.require_columns(spark.read.parquet(table_path(tables_dir, "api_pages")), ["items"])
     runs = read_runs(spark, tables_dir)
     good = walks_of(pages).where("complete").select("run_id")
     docs = assemble(first_copies_of(pages, good), runs).withColumn(
         "stamp", utc_stamp(F.col("started_at")))
-    landing_dir = landing.land_documents(docs, f"{work_dir(spark, 'land_raw_documents')}/landing")
-    keys = T.StructType([T.StructField("run_id", T.LongType()),
-                         T.StructField("playlist_id", T.StringType())])
-    back = landing.read_landed(spark, landing_dir, T.ArrayType(S.ITEM), keys)
-    sent = docs.select("run_id", F.col("items").alias("sent"))
-    return back.join(sent, "run_id").select(
+    paths = landing.land_documents(docs, f"{work_dir(spark, 'land_raw_documents')}/landing")
+    sent = docs.select("run_id", F.col("items").alias("sent"), "stamp")
+    if not paths:
+        return sent.select("run_id", "stamp", F.lit(0).cast("bigint").alias("item_count"), F.lit(True).alias("items_equal"))
+    back = landing.read_landed(spark, paths, docs.schema["items"].dataType, DOCUMENT_KEYS)
+    return back.join(sent.drop("stamp"), "run_id").select(
         "run_id", "stamp", F.array_size("items").cast("bigint").alias("item_count"),
         F.col("items").eqNullSafe(F.col("sent")).alias("items_equal"))
 

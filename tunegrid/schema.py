@@ -91,6 +91,14 @@ LANDED_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+RECORDED_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("request_url", T.StringType()),
+    T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Output tables. Column names, order and types are fixed for each table.
 ALBUMS = T.StructType([
     T.StructField("album_id", T.StringType()),

@@ -12,6 +12,7 @@ _SCHEMAS = {
     "fetch_runs": S.FETCH_RUNS,
     "watched_playlists": S.WATCHED_PLAYLISTS,
     "landed_files": S.LANDED_FILES,
+    "recorded_responses": S.RECORDED_RESPONSES,
 }
 
 
