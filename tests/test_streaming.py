@@ -8,6 +8,7 @@ import os
 
 from tunegrid import schema as S
 from tunegrid.streaming import landed as ST
+from tunegrid.streaming import runs
 
 
 def doc(*tracks):
@@ -122,3 +123,30 @@ def test_entry_that_is_no_object_costs_only_its_own_values(spark, scratch):
     lz.run(ST.run_incremental_snapshots)
     got = {(r.table_name, r.entity_id) for r in ST.read_incremental_snapshots(spark, lz.output()).collect()}
     assert got == {("songs", "t1"), ("albums", "al-t1"), ("albums", None), ("artists", "ar-t1")}
+
+
+def test_runs_are_released_once_when_complete(spark, scratch):
+    """Pages made up for the test: ``(run, page, minute, last, items)``; None stands for no items array."""
+    source, checkpoint, out = (os.path.join(scratch, p) for p in ("pages", "checkpoint", "out"))
+    released = {}
+
+    def arrive(*pages):
+        rows = [(run, f"p{run}", page, 0, 100, 0, None if last else "more", dt.datetime(2025, 1, 1, 0, minute, tzinfo=dt.timezone.utc),
+                 None if items is None else [(None,) * 4] * items) for run, page, minute, last, items in pages]
+        if rows:
+            spark.createDataFrame(rows, S.API_PAGES).write.mode("append").parquet(source)
+        runs.run_complete_runs(spark, source, checkpoint, out)
+        now = {r.run_id: (r.completed_at.astimezone(dt.timezone.utc).minute, r.pages, r["items"])
+               for r in runs.read_complete_runs(spark, out).collect()}
+        new = {k: v for k, v in now.items() if k not in released}
+        assert {k: now[k] for k in released} == released
+        released.update(new)
+        return new
+
+    # Run 1 is complete at minute 2; its page 1 and a page after the end come again later.
+    assert arrive((1, 0, 1, False, 2), (1, 1, 2, True, 1), (2, 1, 1, True, 5), (3, 0, 1, False, 1), (1, 1, 3, True, 9)) == {1: (2, 2, 3)}
+    assert arrive((1, 2, 4, True, 1), (3, 2, 4, True, None), (4, 0, 4, True, 0), (4, 0, 4, True, 0)) == {4: (4, 1, 0)}
+    assert arrive() == {}
+    # Late pages close the gaps; run 5 has two ends at one moment and never becomes complete.
+    assert arrive((2, 0, 9, False, 1), (3, 1, 8, False, 3), (5, 0, 9, True, 1), (5, 1, 9, True, 1)) == {2: (9, 2, 6), 3: (8, 3, 4)}
+    assert spark.read.parquet(f"{out}/released").count() == 4

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunegrid.functions.dates import week_monday
 from tunegrid.functions.items import lead_artist_id
 from tunegrid.operators import first_by_key
+from tunegrid.sinks.publish import nothing_written
 from tunegrid.sources.pages import ITEM_ORDER, first_copies, observed_items
 from tunegrid.sources.tables import read_pages, read_runs
 
@@ -221,7 +222,9 @@ def apply_day(spark: SparkSession, table_root: str, day, day_rows: DataFrame, me
     try:
         versions = spark.read.parquet(table_root).select("as_of").distinct()
         before = versions.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         before = None
     if before is None:
         current = empty
