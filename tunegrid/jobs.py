@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import sys
 
-from tunegrid.plans import (catalog, entities, models, observations, playlists, publishing,
-                            quality, similarity, watchlist)
+from tunegrid.plans import (catalog, changes, entities, inventory, models, observations, playlists,
+                            publishing, quality, similarity, stays, trends, watchlist)
 
 JOBS = {
     "albums": catalog.albums_table,
@@ -79,6 +79,11 @@ JOBS = {
     "read_landed_documents": publishing.read_landed_documents,
     "landed_items": publishing.landed_items,
     "normalize_landed_documents": publishing.normalize_landed_documents,
+    "playlist_snapshot_diff": changes.playlist_snapshot_diff,
+    "playlist_song_stays": stays.playlist_song_stays,
+    "song_popularity_trend": trends.song_popularity_trend,
+    "popularity_forecast": trends.popularity_forecast,
+    "landed_field_inventory": inventory.landed_field_inventory,
     "similar_playlists_jaccard": similarity.similar_playlists_jaccard,
     "similar_playlists_minhash": similarity.similar_playlists_minhash,
     "song_cooccurrence": similarity.song_cooccurrence,
