@@ -33,7 +33,12 @@ def test_bpe_equals_tiktoken():
     ranks = bpe.read_ranks(ranks_file())
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [t or "" for t in TEXTS] + random_texts(5000)
-    found = PieceMemo(bpe.BytePairEncoder(ranks).encode_pieces).ids_of(texts)
+    rng = random.Random(7)
+    every = [chr(c) for c in (*range(0x20, 0xD800), *range(0xE000, 0x32400))]
+    texts += ["".join(rng.choices(every, k=4)) for _ in range(30_000)]
+    memo = PieceMemo(bpe.BytePairEncoder(ranks).encode_pieces, bpe.library_classes())
+    memo.ENTRIES = 20_000  # starts anew now and then
+    found = [ids for at in range(0, len(texts), 999) for ids in memo.ids_of(texts[at:at + 999])]
     for text, ids in zip(texts, found, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
 

@@ -24,11 +24,12 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegrid.llm.pieces import PieceMemo, encode_batches
+from tunegrid.llm.pieces import PieceMemo, character_classes, encode_batches
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,10 +117,25 @@ class BytePairEncoder:
         return [self.encode_piece(piece) for piece in pieces]
 
 
+@lru_cache(maxsize=1)
+def library_classes() -> np.ndarray:
+    """Character classes as tiktoken has them, whose version of Unicode is its own.
+
+    It skips text that its pattern doesn't match, so encoding all characters by single bytes
+    gives those that a class holds.
+    """
+    def find(pattern: str, text: str) -> str:
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)},
+                                  special_tokens={})
+        return bytes(probe.encode_ordinary(text)).decode()
+
+    return character_classes(find)
+
+
 @lru_cache(maxsize=1)
 def _shared_memo(content: bytes) -> PieceMemo:
     """One per Python worker: later tasks find the pieces of earlier ones."""
-    return PieceMemo(BytePairEncoder(_ranks(content)).encode_pieces)
+    return PieceMemo(BytePairEncoder(_ranks(content)).encode_pieces, library_classes())
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",

@@ -29,11 +29,16 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values
 
 
+def hashes_of_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:end]``, equal for equal numbers in any process."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * _power_table(_BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts])
+
+
 def range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, equal for equal bytes in any process."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * _power_table(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    return hashes_of_ranges(np.frombuffer(data, np.uint8), starts, ends)
 
 
 def join_words(texts: Sequence[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
