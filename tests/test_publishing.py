@@ -12,6 +12,7 @@ import os
 import pytest
 
 from tunegrid import schema as S
+from tunegrid.jobs import main
 from tunegrid.plans import publishing as P
 from tunegrid.sinks import publish as snapshots
 from tunegrid.sources.recorded import fetch_recorded
@@ -132,3 +133,11 @@ def test_landing_keeps_fields_that_the_schema_does_not_know(spark, scratch, monk
     assert [tuple(r) for r in P.land_raw_documents(spark, scratch).collect()] == [(1, "20250101_120000", 2, True)]
     landed = spark.read.text(f"{scratch}/land_raw_documents/landing").first().value
     assert json.loads(landed)["items"][0]["new_field"] == {"é": 5, "x": None}
+
+
+def test_command_publishes_into_a_given_folder(spark, scratch):
+    for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, (1, 1, "ab"))):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert main(["publish", scratch, f"{scratch}/music"]) == 0
+    assert snapshots.read_published(spark, f"{scratch}/music/published", "songs").count() == 2
+    assert main(["publish", scratch]) == 2

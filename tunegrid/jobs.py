@@ -3,6 +3,10 @@
 Every job is a function ``(spark, tables_dir) -> DataFrame``. Run one with::
 
     python -m tunegrid.jobs songs /data/tables /data/out/songs
+
+and the whole pipeline, from recorded pages to snapshots published in a lasting folder, with::
+
+    python -m tunegrid.jobs publish /data/tables /data/music
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import sys
 
 from tunegrid.plans import (catalog, changes, entities, inventory, models, observations, playlists,
                             publishing, quality, similarity, stays, trends, watchlist)
+from tunegrid.sources.tables import read_pages, read_runs
 
 JOBS = {
     "albums": catalog.albums_table,
@@ -94,12 +99,15 @@ JOBS = {
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3 or argv[0] not in JOBS:
-        print(f"usage: python -m tunegrid.jobs <{'|'.join(sorted(JOBS))}> TABLES_DIR OUT_DIR")
+    if len(argv) != 3 or argv[0] not in (*JOBS, "publish"):
+        print(f"usage: python -m tunegrid.jobs <publish|{'|'.join(sorted(JOBS))}> TABLES_DIR OUT_DIR")
         return 2
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tunegrid-{argv[0]}").getOrCreate()
+    if argv[0] == "publish":
+        publishing.run_pipeline(spark, read_pages(spark, argv[1]), read_runs(spark, argv[1]), argv[2])
+        return 0
     JOBS[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
     return 0
 
