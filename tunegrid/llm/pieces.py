@@ -16,9 +16,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 
-from tunegrid.llm.bytewords import hashes_of_ranges
+from tunegrid.llm.bytewords import hashes_of_ranges, slices
 
 SPACE, BLANK, LETTER, NUMBER, OTHER = range(5)
 
@@ -85,7 +86,7 @@ class PieceMemo:
     """
 
     #: Pieces kept before it starts anew; each takes some 30 bytes.
-    ENTRIES = 1_000_000
+    ENTRIES = 400_000
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], classes: np.ndarray | None = None):
         self.encode = encode
@@ -158,7 +159,8 @@ class PieceMemo:
         return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def encode_batches(texts: pa.Array, memo: PieceMemo, rows: int = 256) -> Iterator[tuple[int, list[bytes]]]:
-    """Ids of a column of texts, some rows at a time; NULL counts as empty."""
-    for at in range(0, len(texts), rows):
-        yield at, memo.ids_of([text or "" for text in texts.slice(at, rows).to_pylist()])
+def encode_batches(texts: pa.Array, memo: PieceMemo, most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """Ids of a column of texts, about ``most`` bytes at a time; NULL counts as empty."""
+    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
+    for part in slices(sizes, most):
+        yield part.start, memo.ids_of([text or "" for text in texts.slice(part.start, part.stop - part.start).to_pylist()])

@@ -93,7 +93,9 @@ def unpack_ids(row: dict, first_block: int = 0, last_block: int | None = None) -
 @lru_cache(maxsize=1)
 def _shared_memo(tokenizer_json: str) -> PieceMemo:
     """One per Python worker: later tasks find the pieces of earlier ones."""
-    return PieceMemo(_piece_encoder(tokenizer_json))
+    memo = PieceMemo(_piece_encoder(tokenizer_json))
+    memo.ENTRIES = 1_000_000  # little else takes memory here
+    return memo
 
 
 def _piece_encoder(tokenizer_json: str):
