@@ -122,3 +122,15 @@ def test_all_copies_among_texts_of_one_template_are_found(spark):
     similar = [d for d, text in docs[::2] if jaccard(text, docs[d + 1][1]) >= 0.8]
     assert len(similar) > 1400
     assert [d for d in similar if classes[d] != classes[d + 1]] == []
+
+
+def test_text_pasted_several_times_shares_its_class(spark):
+    """Similarity ignores how often a k-mer occurs, and so do the sketches of first occurrences."""
+    rng, docs = random.Random(9), []
+    for pair in range(200):
+        text = " ".join(f"w{rng.randint(0, 5000)}" for _ in range(rng.choice([60, 150, 400])))
+        docs += [(2 * pair, text), (2 * pair + 1, " ".join([text] * 5))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()}
+    similar = [d for d, text in docs[::2] if jaccard(text, docs[d + 1][1]) >= 0.8]
+    assert len(similar) == 200 and all(classes[d + 1] == d for d in similar)

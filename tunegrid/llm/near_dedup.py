@@ -4,7 +4,9 @@ A document's k-mers (five consecutive words, numbered when one occurs again) get
 a random order per sketch. A sketch is the two smallest of them in the order in
 which they stand in the text, so it agrees for texts that are alike word by word
 and not merely in vocabulary. With 16 sketches, two documents of similarity 0.8
-share none with a probability below one in a million.
+share none with a probability below one in a million. A text that repeats some of
+its k-mers also gets the sketches of their first occurrences alone, which it shares
+with a text that says the same once.
 
 Documents with an equal sketch are not compared all with all. Each is compared
 with a hub, the member that shares most sketches with others, which links most
@@ -15,9 +17,11 @@ no hub. Links are verified on whole texts: a banded alignment of their words set
 close pairs, and the exact share of common k-mers the rest.
 
 That joins most of each group, whatever its size. What can still be missing are links
-between members of one sketch that are in different classes so far. An exact prefix
-filter finds them all: if the k-mers of each text are sorted rarest first, two similar
-texts share one near the start.
+between documents that share sketches but are in different classes so far. Documents of
+similarity 0.8 share three or more, except for one pair in thirty thousand, so those with
+fewer sketches in common with other classes are settled: most texts that quote the same
+passage are. For the rest an exact prefix filter finds all links: if the k-mers of each
+text are sorted rarest first, two similar texts share one near the start.
 
 The similarity of two texts is the Jaccard similarity of their sets of k-mers; a
 text of fewer than five words is one k-mer.
@@ -32,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegrid.llm.bytewords import join_words, mix, range_hashes, slices
@@ -42,8 +46,8 @@ WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
 STEP_BYTES = 1 << 20
 #: How many rows further a document is compared with its neighbours.
 REACH = 2
-#: Counts of k-mers are kept in so many places, in blocks of so many.
-PLACE_BITS, BLOCK = 22, 1 << 14
+#: So many sketches at least are common to similar texts.
+COMMON = 3
 
 
 def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +60,34 @@ def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(data, starts[at], ends[last]), sizes
 
 
-def order_sketches(texts: list, k: int = WORDS, sketches: int = SKETCHES) -> tuple[np.ndarray, np.ndarray]:
-    """``(sketches of texts with words, their positions in texts)``."""
+def _least_pairs(labelled: np.ndarray, sizes: np.ndarray, sketches: int) -> np.ndarray:
+    """For each text and sketch a hash of its two smallest k-mers, in the order of the text."""
+    first, doc = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    top, out = np.uint64(2**64 - 1), np.empty((len(sizes), sketches), np.uint64)
+    for s in range(sketches):
+        rank = mix(labelled, s + 1)
+        least = np.minimum.reduceat(rank, first)
+        at = np.flatnonzero(rank == least[doc])
+        at = at[np.append(True, np.diff(doc[at]) != 0)]
+        rank[at] = top
+        second = np.minimum.reduceat(rank, first)
+        next_at = np.flatnonzero(rank == second[doc])
+        next_at = next_at[np.append(True, np.diff(doc[next_at]) != 0)]
+        early, late = np.minimum(at, next_at), np.maximum(at, next_at)
+        out[:, s] = mix(labelled[early] * np.uint64(3) + labelled[late], s + 1)
+    return out
+
+
+def order_sketches(texts: list, k: int = WORDS, sketches: int = SKETCHES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(rows of sketches, positions of their texts, whether they count first occurrences only)``.
+
+    A text without words has no row, one that repeats k-mers has two.
+    """
     hashes, sizes = _kmers(texts, k)
     has_words = np.flatnonzero(sizes)
     sizes = sizes[has_words]
     if not len(sizes):
-        return np.zeros((0, sketches), np.uint64), has_words
-    first = np.cumsum(sizes) - sizes
+        return np.zeros((0, sketches), np.uint64), has_words, has_words > 0
     doc = np.repeat(np.arange(len(sizes)), sizes)
     # Number the occurrences of a k-mer in its text.
     own = mix(hashes + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -72,21 +96,15 @@ def order_sketches(texts: list, k: int = WORDS, sketches: int = SKETCHES) -> tup
     run = np.flatnonzero(opens)
     occurrence = np.empty(len(own), np.uint64)
     occurrence[order] = np.arange(len(own)) - np.repeat(run, np.diff(np.append(run, len(own))))
-    labelled = mix(hashes + occurrence)
+    found = _least_pairs(mix(hashes + occurrence), sizes, sketches)
 
-    top, out = np.uint64(2**64 - 1), np.empty((len(sizes), sketches), np.uint64)
-    for s in range(sketches):
-        rank = mix(labelled, s + 1)
-        least = np.minimum.reduceat(rank, first)
-        at = np.flatnonzero(rank == least[doc])
-        at = at[np.append(True, np.diff(doc[at]) != 0)]
-        rank[at] = top
-        second = np.minimum.reduceat(rank, first)
-        next_at = np.flatnonzero(rank == second[doc])
-        next_at = next_at[np.append(True, np.diff(doc[next_at]) != 0)]
-        early, late = np.minimum(at, next_at), np.maximum(at, next_at)
-        out[:, s] = mix(labelled[early] * np.uint64(3) + labelled[late], s + 1)
-    return out, has_words
+    different = np.bincount(doc[occurrence == 0], minlength=len(sizes))
+    repeats = different < sizes
+    if not repeats.any():
+        return found, has_words, ~repeats
+    once = _least_pairs(mix(hashes[(occurrence == 0) & repeats[doc]]), different[repeats], sketches)
+    return (np.concatenate([found, once]), np.concatenate([has_words, has_words[repeats]]),
+            np.concatenate([~repeats, repeats[repeats]]))
 
 
 def aligned_within(a: np.ndarray, b: np.ndarray, band: int) -> int | None:
@@ -152,14 +170,15 @@ def _sketch_rows(docs: DataFrame, k: int, sketches: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch.column(2).to_pylist(), STEP_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)
-                found, at = order_sketches(rows.column(1).to_pylist(), k, sketches)
+                found, at, once = order_sketches(rows.column(1).to_pylist(), k, sketches)
                 ids = rows.column(0).to_numpy()[at]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids, sketches)), pa.array(found.ravel().view(np.int64)),
-                    pa.array(_next_sketches(found).ravel().view(np.int64))], ["id", "sketch", "next"])
+                    pa.array(_next_sketches(found).ravel().view(np.int64)),
+                    pa.array(np.repeat(once, sketches))], ["id", "sketch", "next", "once"])
 
     return docs.select("id", "text", F.octet_length("text").cast("long").alias("size")).mapInArrow(
-        sketch, "id bigint, sketch bigint, next bigint")
+        sketch, "id bigint, sketch bigint, next bigint, once boolean")
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
@@ -209,18 +228,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) ->
 
 
 def _unsettled(sketches: DataFrame, links: DataFrame) -> DataFrame:
-    """``(id, class)`` of documents that share a sketch with a class they are not linked to.
+    """``(id, class)`` of documents that share ``COMMON`` sketches or more with other classes.
 
-    Where a sketch has two members, they have been compared.
+    Similarity ignores repeats, so only sketches of first occurrences count.
     """
     ends = links.select(F.explode(F.array("a", "b")).alias("id"))
     classes = connected_components(ends, links)
-    rows = sketches.select("id", "sketch").join(classes, "id", "left").select(
+    rows = sketches.where("once").select("id", "sketch").join(classes, "id", "left").select(
         "id", "sketch", F.coalesce("component", "id").alias("class"))
-    mixed = rows.groupBy("sketch").agg(
-        F.count(F.lit(1)).alias("members"), F.min("class").alias("least"), F.max("class").alias("most")).where(
-        "members > 2 and least < most").select("sketch")
-    return rows.join(mixed, "sketch").select("id", "class").distinct()
+    mixed = rows.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "least < most").select("sketch")
+    return rows.join(mixed, "sketch").groupBy("id", "class").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= COMMON).select("id", "class")
 
 
 def _kmer_sets(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,65 +252,31 @@ def _kmer_sets(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], doc[new]
 
 
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
-
+def _first_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
+    """``(kmer, class, id, size, at)``: the k-mers of which similar texts of different classes share one.
 
-def _count_kmers(texts: DataFrame, k: int) -> np.ndarray:
-    """In how many texts the k-mers of each place occur."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << PLACE_BITS, np.uint32)
-        for batch in batches:
-            rows = batch.column("text").to_pylist()
-            for part in slices(list(map(len, rows)), STEP_BYTES):
-                np.add.at(counts, _places(_kmer_sets(rows[part], k)[0]), 1)
-        blocks = counts.reshape(-1, BLOCK)
-        used = np.flatnonzero(blocks.any(1))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
-
-    def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BLOCK, np.uint32)
-        for batch in group:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), np.uint32)
-            block = batch.column("block")[0].as_py()
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tobytes()], pa.binary())],
-                                         ["block", "counts"])
-
-    schema, counts = "block bigint, counts binary", np.zeros((1 << PLACE_BITS) // BLOCK * BLOCK, np.uint32)
-    for row in texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
-        counts[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.uint32)
-    return counts
-
-
-def _rare_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
-    """``(kmer, class, id, size, at)``: the k-mers of which similar texts share at least one.
-
-    ``at`` is the position among the ``size`` k-mers of the text, rarest first. Any order that
-    is the same for all texts gives all similar pairs, so k-mers may share a place in the counts.
+    ``at`` is the position among the ``size`` k-mers of the text: first those that only its own
+    class has, then the others, rarest first. A text that has too few of the others to be similar
+    to any text of another class thus has no row.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(_count_kmers(texts, k))
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("text").to_pylist()
             for part in slices(list(map(len, rows)), STEP_BYTES):
                 hashes, doc = _kmer_sets(rows[part], k)
-                often = counts.value[_places(hashes)]
-                order = np.lexsort((hashes, often, doc))
-                hashes, often = hashes[order], often[order]
-                sizes = np.bincount(doc, minlength=part.stop - part.start)
-                at, size = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc], sizes[doc]
-                # A k-mer that no other text has pairs nothing.
-                keep = np.flatnonzero((size - at >= similarity * size - 1e-6) & (often > 1))
-                of = pa.array(doc[keep] + part.start)
+                sizes, of = np.bincount(doc, minlength=part.stop - part.start), pa.array(doc + part.start)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[keep].view(np.int64)), batch.column("class").take(of), batch.column("id").take(of),
-                    pa.array(size[keep]), pa.array(at[keep])], ["kmer", "class", "id", "size", "at"])
+                    pa.array(hashes.view(np.int64)), batch.column("class").take(of), batch.column("id").take(of),
+                    pa.array(sizes[doc])], ["kmer", "class", "id", "size"])
 
-    return texts.select("id", "class", "text").mapInArrow(
-        start, "kmer bigint, class bigint, id bigint, size bigint, at bigint")
+    kmers = texts.select("id", "class", "text").mapInArrow(split, "kmer bigint, class bigint, id bigint, size bigint")
+    between = kmers.groupBy("kmer").agg(
+        F.count(F.lit(1)).alias("often"), F.min("class").alias("least"), F.max("class").alias("most")).where(
+        "least < most").select("kmer", "often")
+    from_end = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("often"), F.desc("kmer")))
+    return kmers.join(between, "kmer").withColumn("from_end", from_end).where(
+        F.col("from_end") >= similarity * F.col("size") - 1e-6).select(
+        "kmer", "class", "id", "size", (F.col("size") - F.col("from_end")).alias("at"))
 
 
 def _pairs_between_classes(texts: DataFrame, k: int, similarity: float) -> DataFrame:
@@ -299,7 +284,7 @@ def _pairs_between_classes(texts: DataFrame, k: int, similarity: float) -> DataF
 
     Classes are paired first, so members of one class never meet.
     """
-    rows = _rare_kmers(texts, k, similarity).checkpoint()
+    rows = _first_kmers(texts, k, similarity).checkpoint()
     share = similarity / (1 + similarity)
     # Of two texts the one with fewer k-mers has a common one even nearer to its start.
     short = rows.where(F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6)
@@ -318,7 +303,8 @@ def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``(a, b)``, ``a < b``: verified links that connect each group of near duplicates."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & F.col("text").isNotNull())
-    rows = _sketch_rows(texts, k, sketches).distinct().checkpoint()
+    rows = _sketch_rows(texts, k, sketches).groupBy("id", "sketch").agg(
+        F.min("next").alias("next"), F.max("once").alias("once")).checkpoint()
     links = _verified(_candidates(rows), texts, k, similarity).checkpoint()
     unsettled = _unsettled(rows, links).checkpoint()
     if unsettled.isEmpty():
