@@ -13,15 +13,17 @@ with a hub, the member that shares most sketches with others, which links most
 copies to the text they stem from. And all members are sorted by their next
 sketches, so that those which agree in several of them stand side by side, and
 neighbours are compared: that finds the closest texts of a document that resembles
-no hub. Links are verified on whole texts: a banded alignment of their words settles
-close pairs, and the exact share of common k-mers the rest.
+no hub. Documents of similarity 0.8 share three or more sketches, except for one pair in
+thirty thousand, so pairs with fewer are left out before their texts are fetched: most
+texts that merely quote the same passage are. The others are verified on whole texts: a
+banded alignment of their words settles close pairs, and the exact share of common k-mers
+the rest.
 
 That joins most of each group, whatever its size. What can still be missing are links
-between documents that share sketches but are in different classes so far. Documents of
-similarity 0.8 share three or more, except for one pair in thirty thousand, so those with
-fewer sketches in common with other classes are settled: most texts that quote the same
-passage are. For the rest an exact prefix filter finds all links: if the k-mers of each
-text are sorted rarest first, two similar texts share one near the start.
+between documents that share sketches but are in different classes so far. Those with
+fewer than three sketches in common with other classes are settled. For the rest an exact
+prefix filter finds all links: if the k-mers of each text are sorted rarest first, two
+similar texts share one near the start.
 
 The similarity of two texts is the Jaccard similarity of their sets of k-mers; a
 text of fewer than five words is one k-mer.
@@ -202,15 +204,21 @@ def _neighbours(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """``(a, b)``, ``a < b``: each member of a sketch with its hub and neighbours."""
+    """``(a, b)``, ``a < b``: each member of a sketch with its hub and neighbours, if they share enough sketches."""
     shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     rows = sketches.join(shared, "sketch")
-    support = rows.groupBy("id").agg(F.sum("members").alias("support"))
-    rows = rows.join(support, "id").select("id", "sketch", "next", "support").checkpoint()
+    support = rows.groupBy("id").agg(F.sum("members").alias("support"), F.count(F.lit(1)).alias("own"))
+    rows = rows.join(support, "id").select("id", "sketch", "next", "support", "own").checkpoint()
     hubs = rows.groupBy("sketch").agg((
         -F.max(F.struct("support", (-F.col("id")).alias("least")))["least"]).alias("hub"))
     to_hubs = rows.join(hubs, "sketch").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    return to_hubs.unionByName(_neighbours(rows)).where("a <> b").distinct()
+    pairs = to_hubs.unionByName(_neighbours(rows)).where("a <> b").distinct()
+    # An id with several texts can have any number of sketches: it has no set here, and its pairs stay.
+    sets = rows.where(F.col("own") <= 2 * SKETCHES).groupBy("id").agg(F.collect_set("sketch").alias("sketches"))
+    common = F.size(F.array_intersect("a_set.sketches", "b_set.sketches"))
+    return pairs.join(sets.alias("a_set"), F.col("a") == F.col("a_set.id"), "left").join(
+        sets.alias("b_set"), F.col("b") == F.col("b_set.id"), "left").where(
+        F.col("a_set.id").isNull() | F.col("b_set.id").isNull() | (common >= COMMON)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) -> DataFrame:
@@ -282,19 +290,22 @@ def _first_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
 def _pairs_between_classes(texts: DataFrame, k: int, similarity: float) -> DataFrame:
     """``(a, b)``, ``a < b``: all pairs of different classes that can be similar.
 
-    Classes are paired first, so members of one class never meet.
+    Members of a class that have a k-mer and their size in common are paired as one, by the most
+    k-mers that any of them has from there on. Only where that suffices do the members meet.
     """
-    rows = _first_kmers(texts, k, similarity).checkpoint()
-    share = similarity / (1 + similarity)
-    # Of two texts the one with fewer k-mers has a common one even nearer to its start.
-    short = rows.where(F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6)
-    groups = lambda side, name: side.select("kmer", F.col("class").alias(name)).distinct()
-    met = groups(rows, "class_l").join(groups(short, "class_s"), "kmer").where("class_l <> class_s")
-    named = lambda side, end: side.select("kmer", *[F.col(c).alias(f"{c}_{end}") for c in ("class", "id", "size", "at")])
-    least = share * (F.col("size_l") + F.col("size_s")) - 1e-6  # so many k-mers must be common
-    return met.join(named(short, "s"), ["kmer", "class_s"]).join(named(rows, "l"), ["kmer", "class_l"]).where(
-        (F.col("size_s") <= F.col("size_l")) & (F.col("size_s") - F.col("at_s") >= least)
-        & (F.col("size_l") - F.col("at_l") >= least)).select(
+    rows = _first_kmers(texts, k, similarity).withColumn("left", F.col("size") - F.col("at")).drop("at").checkpoint()
+    groups = rows.groupBy("kmer", "class", "size").agg(F.max("left").alias("left"))
+
+    def side(frame: DataFrame, end: str) -> DataFrame:
+        return frame.select("kmer", *[F.col(c).alias(f"{c}_{end}") for c in frame.columns if c != "kmer"])
+
+    # So many k-mers must be common, and all of them come after the first common one.
+    least = similarity / (1 + similarity) * (F.col("size_s") + F.col("size_l")) - 1e-6
+    met = side(groups, "s").join(side(groups, "l"), "kmer").where(
+        (F.col("class_s") != F.col("class_l")) & (F.col("size_s") <= F.col("size_l"))
+        & (F.col("left_s") >= least) & (F.col("left_l") >= least)).drop("left_s", "left_l")
+    return met.join(side(rows, "s"), ["kmer", "class_s", "size_s"]).where(F.col("left_s") >= least).join(
+        side(rows, "l"), ["kmer", "class_l", "size_l"]).where(F.col("left_l") >= least).select(
         F.least("id_s", "id_l").alias("a"), F.greatest("id_s", "id_l").alias("b")).distinct()
 
 
