@@ -50,6 +50,10 @@ STEP_BYTES = 1 << 20
 REACH = 2
 #: So many sketches at least are common to similar texts.
 COMMON = 3
+#: Alignment settles pairs of at most so many word edits; counting k-mers is cheaper for the others.
+EDITS = 4
+#: Up to so many ids, some 16 bytes each, are sent to all executors to pick out their texts.
+BROADCAST_IDS = 1 << 22
 
 
 def _kmers(texts: list, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +157,7 @@ def similar_texts(a: str, b: str, k: int = WORDS, similarity: float = SIMILARITY
     if small < similarity * large:
         return False
     # An edit changes at most k k-mers of each text, so few edits prove the similarity.
-    band = int(small * (1 - similarity) / (k * (1 + similarity)))
+    band = min(EDITS, int(small * (1 - similarity) / (k * (1 + similarity))))
     if band and aligned_within(first, second, band) is not None:
         return True
     common = len(np.intersect1d(*sets, assume_unique=True))
@@ -221,8 +225,15 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         F.col("a_set.id").isNull() | F.col("b_set.id").isNull() | (common >= COMMON)).select("a", "b")
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` joined with ``ids``, a checkpointed frame. The other texts are not shuffled if the ids are few."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) -> DataFrame:
     """The pairs whose texts are similar."""
+    pairs = pairs.checkpoint()
+    texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint())
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +331,7 @@ def near_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     unsettled = _unsettled(rows, links).checkpoint()
     if unsettled.isEmpty():
         return links
-    pairs = _pairs_between_classes(texts.join(unsettled, "id"), k, similarity)
+    pairs = _pairs_between_classes(_texts_of(texts, unsettled), k, similarity)
     return links.unionByName(_verified(pairs, texts, k, similarity))
 
 
