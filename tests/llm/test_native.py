@@ -225,3 +225,21 @@ def test_layouts_become_turns(spark, record, turns):
         chat_format.canonical_turns(F.col("r")).alias("t"))
     got = df.first().t
     assert (got and [tuple(t) for t in got]) == turns
+
+
+def test_fields_that_the_layout_lacks_are_ignored(spark):
+    # Made-up records with a field of another layout.
+    records = ['{"system": "s", "conversations": [{"from": "human", "value": "hi"}]}',
+               '{"input": "i", "prompt": "p", "response": "r"}', '{"input": "i", "prompt": "p"}']
+    got = spark.createDataFrame([(r,) for r in records], "r string").coalesce(1).select(
+        chat_format.canonical_turns(F.col("r")).alias("t")).collect()
+    assert [r.t and [tuple(t) for t in r.t] for r in got] == [
+        [("user", "hi")], [("user", "p"), ("assistant", "r")], None]
+
+
+def test_very_long_turn_reads_back(spark):
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"),
+                                 F.repeat(F.lit("abcdefg"), F.lit(3_000_000)).alias("text"))
+    got = jobs.chat_digests(rows).first()
+    assert (got.n_turns, got.loss_chars) == (1, 21_000_000)
+    assert got.loss_sha256 == hashlib.sha256(b"abcdefg" * 3_000_000).hexdigest()

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,content:string>>"
+#: The JSON reader turns away texts of over 20 million characters unless told otherwise.
+LONG_TEXTS = {"maxStringLen": str(2**31 - 1)}
 
 #: How each layout becomes turns: its fields, and (role, JSON path) pairs or a list's two keys.
 LAYOUTS = [
@@ -55,18 +57,24 @@ def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
 
 
-def layout_fingerprint(record: Column) -> Column:
-    """Hash of the known field paths that occur in a JSON record, in any order."""
+def _known_paths(record: Column) -> Column:
+    """The field paths in a JSON record that any layout uses."""
     known = F.array(*[F.lit(p) for p in sorted({p for paths, _ in LAYOUTS for p in paths})])
 
+    lists = ("messages", "conversations")
+    first = F.from_json(record, ", ".join(f"{name} array<map<string,string>>" for name in lists), LONG_TEXTS)
+
     def inner(name: str) -> Column:
-        keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
-        return F.transform(keys, lambda key: F.concat(F.lit(f"{name}."), key))
+        return F.transform(F.map_keys(F.get(first[name], F.lit(0))), lambda key: F.concat(F.lit(f"{name}."), key))
 
     none = F.array().cast("array<string>")
-    paths = F.concat(F.coalesce(F.json_object_keys(record), none),
-                     *[F.coalesce(inner(name), none) for name in ("messages", "conversations")])
-    return _fingerprint(F.array_intersect(known, paths))
+    paths = F.concat(F.coalesce(F.json_object_keys(record), none), *[F.coalesce(inner(name), none) for name in lists])
+    return F.array_intersect(known, paths)
+
+
+def layout_fingerprint(record: Column) -> Column:
+    """Hash of the known field paths that occur in a JSON record, in any order."""
+    return _fingerprint(_known_paths(record))
 
 
 def _mapped(record: Column, mapping) -> Column:
@@ -75,16 +83,24 @@ def _mapped(record: Column, mapping) -> Column:
                                           F.get_json_object(record, f"$.{key}").alias("content"))
         return F.array(*[turn(role, key) for role, key in mapping]).cast(TURNS)
     name, role, content = mapping
-    rows = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{content}`:string>>")[name]
+    rows = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{content}`:string>>",
+                       LONG_TEXTS)[name]
     return F.transform(rows, lambda t: F.struct(t[role].alias("role"), t[content].alias("content")))
 
 
 def canonical_turns(record: Column) -> Column:
-    """The turns ``(role, content)`` of a JSON record, by its layout; NULL if unknown."""
-    fingerprint = layout_fingerprint(record)
-    turns = F.coalesce(*[
-        F.when(fingerprint == _fingerprint(F.array(*[F.lit(p) for p in paths])), _mapped(record, mapping))
-        for paths, mapping in LAYOUTS])
+    """The turns ``(role, content)`` of a JSON record, by its layout; NULL if unknown.
+
+    Of several layouts whose fields are all present, that with most fields counts.
+    """
+    present = _known_paths(record)
+
+    def fits(paths: list[str]) -> Column:
+        own = F.array(*[F.lit(p) for p in paths])
+        return _fingerprint(F.array_intersect(present, own)) == _fingerprint(own)
+
+    most_first = sorted(LAYOUTS, key=lambda layout: -len(layout[0]))
+    turns = F.coalesce(*[F.when(fits(paths), _mapped(record, mapping)) for paths, mapping in most_first])
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     return F.transform(turns, lambda t: F.struct(
         F.coalesce(F.get(F.map_values(F.map_filter(names, lambda k, _: k == t["role"])), 0),
