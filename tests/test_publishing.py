@@ -10,11 +10,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tunegrid import schema as S
 from tunegrid.jobs import main
 from tunegrid.plans import publishing as P
 from tunegrid.sinks import publish as snapshots
+from tunegrid.sources.pages import walks_of
 from tunegrid.sources.recorded import fetch_recorded
 
 NOON = dt.datetime(2026, 1, 2, 12, tzinfo=dt.timezone.utc)
@@ -135,6 +137,29 @@ def test_landing_keeps_fields_that_the_schema_does_not_know(spark, scratch, monk
     assert json.loads(landed)["items"][0]["new_field"] == {"é": 5, "x": None}
 
 
+def test_items_are_shuffled_once_on_their_way_into_files(spark):
+    pages, runs = recorded_runs(spark, (1, 1, "ab"), (2, 2, "c"))
+    docs = P.assemble(pages, walks_of(pages), runs)
+    plan = docs._jdf.queryExecution().executedPlan().toString().splitlines()
+    # The first branch of the printed tree ends at the pages.
+    branch = plan[:next(i for i, line in enumerate(plan) if "Scan" in line)]
+    assert sum("Exchange" in line for line in branch) == 1
+    assert {r.run_id: [s["track"]["id"] for s in json.loads(f"[{','.join(r['items'])}]")] for r in docs.collect()} == {
+        1: ["a", "b"], 2: ["c"]}
+
+
+def test_landed_items_that_differ_are_found(spark, scratch, monkeypatch):
+    monkeypatch.setattr(P, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, (1, 1, "ab"), (2, 2, "ab"), (3, 3, ""))):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    read = P.landing.read_landed
+    # The second document comes back in another order, as if it had been damaged.
+    monkeypatch.setattr(P.landing, "read_landed", lambda *args: read(*args).withColumn(
+        "items", F.when(F.col("run_id") == 2, F.reverse("items")).otherwise(F.col("items"))))
+    found = {r.run_id: (r.item_count, r.items_equal) for r in P.land_raw_documents(spark, scratch).collect()}
+    assert found == {1: (2, True), 2: (2, False), 3: (0, True)}
+
+
 def test_command_publishes_into_a_given_folder(spark, scratch):
     for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, (1, 1, "ab"))):
         table.write.parquet(f"{scratch}/{name}.parquet")
