@@ -124,3 +124,14 @@ def test_missing_items_column_is_rejected(spark):
 
 def test_document_schema_has_items():
     assert DOCUMENT.fieldNames() == ["items"]
+
+
+def test_tables_dealt_out_by_snapshot_are_shuffled_once(edge_items):
+    items = edge_items.withColumn("day", F.col("pos") % 2).withColumn("parts", F.lit(3))
+    plain = B.build_tables(items.drop("parts"), ["pos"], by=["day"])
+    for name, table in B.build_tables(items, ["pos"], by=["day"], parts="parts").items():
+        assert table.columns == plain[name].columns
+        assert sorted(table.toJSON().collect()) == sorted(plain[name].toJSON().collect())
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(day#" in plan.split("Initial Plan")[-1]
+        assert plan.split("Initial Plan")[-1].count("Exchange") == 1
