@@ -160,6 +160,16 @@ def test_landed_items_that_differ_are_found(spark, scratch, monkeypatch):
     assert found == {1: (2, True), 2: (2, False), 3: (0, True)}
 
 
+def test_songs_as_of_a_day_that_fills_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(P, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    monkeypatch.setattr(P, "PAGES_A_FILE", 1)
+    rows = [(run, 1, "ab" + chr(100 + run)) for run in range(12)] + [(20, 2, "z")]
+    for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, *rows)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    songs = P.snapshot_as_of(spark, scratch, "2025-01-01T23:00:00Z").collect()
+    assert sorted(r.song_id for r in songs) == sorted("ab" + "".join(chr(100 + run) for run in range(12)))
+
+
 def test_command_publishes_into_a_given_folder(spark, scratch):
     for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, (1, 1, "ab"))):
         table.write.parquet(f"{scratch}/{name}.parquet")
