@@ -231,3 +231,12 @@ def test_job_reads_only_the_fields_it_needs(spark, sf0001, capsys, name, unused)
     JOBS[name](spark, sf0001).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema") and "items" in line]
     assert scans and not any(unused in line for line in scans)
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_pages_are_compared_in_one_pass(spark, sf001):
+    # A join would shuffle whole pages once there are many repeated ones.
+    assert "Join" not in plan_of(JOBS["duplicate_pages"](spark, sf001))

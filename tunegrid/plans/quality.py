@@ -35,27 +35,21 @@ def dedup_first_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page responses recorded more than once, and whether all copies hold equal items.
 
-    A light aggregate over the page headers finds the repeated keys first, so
-    only their rows are compared item by item.
+    Items are compared by a digest of all their fields, so the pages themselves aren't shuffled.
     """
-    pages = read_pages(spark, tables_dir)
-    keys = pages.groupBy("run_id", "page_no").agg(
+    items = F.sha2(F.to_json("items", {"ignoreNullFields": "false"}), 256)
+    found = read_pages(spark, tables_dir).select("run_id", "page_no", "fetched_at", items.alias("items")).groupBy(
+        "run_id", "page_no").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("fetched_at").alias("distinct_fetches"),
+        F.count("items").alias("__present"),
+        F.min("items").alias("__lo"), F.max("items").alias("__hi"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     ).where("copies > 1")
-    compared = pages.join(keys.select("run_id", "page_no"), ["run_id", "page_no"], "left_semi") \
-        .groupBy("run_id", "page_no").agg(
-            F.count("items").alias("__present"),
-            F.count(F.lit(1)).alias("__rows"),
-            F.min("items").alias("__lo"), F.max("items").alias("__hi"))
-    same = ((F.col("__present") == 0)
-            | ((F.col("__present") == F.col("__rows")) & F.col("__lo").eqNullSafe(F.col("__hi"))))
-    return keys.join(compared.select("run_id", "page_no", same.alias("identical_items")),
-                     ["run_id", "page_no"]).select(
-        "run_id", "page_no", "copies", "distinct_fetches", "identical_items",
-        "first_fetched_at", "last_fetched_at")
+    same = (F.col("__present") == 0) | ((F.col("__present") == F.col("copies")) & F.col("__lo").eqNullSafe(F.col("__hi")))
+    return found.select("run_id", "page_no", "copies", "distinct_fetches", same.alias("identical_items"),
+                        "first_fetched_at", "last_fetched_at")
 
 
 def late_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
