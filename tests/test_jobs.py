@@ -240,3 +240,8 @@ def plan_of(frame) -> str:
 def test_repeated_pages_are_compared_in_one_pass(spark, sf001):
     # A join would shuffle whole pages once there are many repeated ones.
     assert "Join" not in plan_of(JOBS["duplicate_pages"](spark, sf001))
+
+
+def test_snapshot_rows_meet_by_key_before_they_are_compared(spark, sf001):
+    # Shuffling by the compared day would send every row twice.
+    assert "hashpartitioning(at#" not in plan_of(JOBS["playlist_snapshot_diff"](spark, sf001))

@@ -67,11 +67,12 @@ def playlist_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         roles = F.explode(F.array(
             F.struct(F.when(F.col("prev").isNotNull(), F.col("snapshot_ms")).alias("at"), F.lit(True).alias("later")),
             F.struct(F.col("next").alias("at"), F.lit(False).alias("later"))))
-        rows = table.join(days, "snapshot_ms").select(*ENTITY_SCHEMAS[name].fieldNames(), roles.alias("role")).select(
+        # Rows meet by key before they take both roles; a key has at most one row a day.
+        rows = table.repartition(ENTITY_SCHEMAS[name].fieldNames()[0]).join(F.broadcast(days), "snapshot_ms").select(*ENTITY_SCHEMAS[name].fieldNames(), roles.alias("role")).select(
             "*", "role.*").where("at IS NOT NULL")
         return changed_rows(rows, name, by=["at"])
 
     tables = B.build_tables(items, ITEM_ORDER, by=["snapshot_ms"])
-    return _together([part(name, table) for name, table in tables.items()]).join(
-        days.select(F.col("snapshot_ms").alias("at"), F.col("prev").alias("prev_snapshot_ms")), "at").select(
+    return _together([part(name, table) for name, table in tables.items()]).join(F.broadcast(
+        days.select(F.col("snapshot_ms").alias("at"), F.col("prev").alias("prev_snapshot_ms"))), "at").select(
         F.col("at").alias("snapshot_ms"), "prev_snapshot_ms", "table_name", "entity_id", "change", "changed_columns")
