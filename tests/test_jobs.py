@@ -245,3 +245,7 @@ def test_repeated_pages_are_compared_in_one_pass(spark, sf001):
 def test_snapshot_rows_meet_by_key_before_they_are_compared(spark, sf001):
     # Shuffling by the compared day would send every row twice.
     assert "hashpartitioning(at#" not in plan_of(JOBS["playlist_snapshot_diff"](spark, sf001))
+
+
+def test_songs_are_built_once_for_clustering(spark, sf001):
+    assert "FileScan parquet" not in plan_of(JOBS["song_clusters"](spark, sf001))
