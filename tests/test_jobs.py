@@ -249,3 +249,7 @@ def test_snapshot_rows_meet_by_key_before_they_are_compared(spark, sf001):
 
 def test_songs_are_built_once_for_clustering(spark, sf001):
     assert "FileScan parquet" not in plan_of(JOBS["song_clusters"](spark, sf001))
+
+
+def test_membership_is_built_once_for_recommendations(spark, sf0001):
+    assert "FileScan parquet" not in plan_of(JOBS["track_recommendations"](spark, sf0001))
