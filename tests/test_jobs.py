@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.oracle import duck_rows
 from tunegrid.functions.text import normalise
 from tunegrid.jobs import JOBS
-from tunegrid.plans import reference_sql
+from tunegrid.plans import models, reference_sql
 from tunegrid.plans.catalog import canonical_items
 
 DAY_ITEMS = """
@@ -247,8 +247,11 @@ def test_snapshot_rows_meet_by_key_before_they_are_compared(spark, sf001):
     assert "hashpartitioning(at#" not in plan_of(JOBS["playlist_snapshot_diff"](spark, sf001))
 
 
-def test_songs_are_built_once_for_clustering(spark, sf001):
-    assert "FileScan parquet" not in plan_of(JOBS["song_clusters"](spark, sf001))
+def test_clusters_are_fitted_on_songs_built_once(spark, sf0001, monkeypatch):
+    plans, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, songs: plans.append(plan_of(songs)) or fit(self, songs))
+    JOBS["song_clusters"](spark, sf0001)
+    assert len(plans) == 1 and "FileScan parquet" not in plans[0]
 
 
 def test_membership_is_built_once_for_recommendations(spark, sf0001):
