@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from tunegrid.llm import near_dedup, substring_dedup
+from tunegrid.llm.bytewords import slices
 
 
 def windows_by_hand(docs, window):
@@ -134,3 +136,14 @@ def test_text_pasted_several_times_shares_its_class(spark):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()}
     similar = [d for d, text in docs[::2] if jaccard(text, docs[d + 1][1]) >= 0.8]
     assert len(similar) == 200 and all(classes[d + 1] == d for d in similar)
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    texts = [" ".join(str(i * 7919 + j) for j in range(400)) for i in range(800)]
+    near_dedup.order_sketches(texts)  # keeps tables that every step uses
+    tracemalloc.start()
+    for part in slices(list(map(len, texts)), near_dedup.STEP_BYTES):
+        near_dedup.order_sketches(texts[part])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12e6

@@ -38,6 +38,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ from tunegrid.llm.bytewords import join_words, mix, range_hashes, slices
 from tunegrid.operators.graph import connected_components
 
 WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
-STEP_BYTES = 1 << 20
+#: Texts are hashed in steps of so many bytes, as the arrays of a step take many times its size.
+STEP_BYTES = 1 << 18
 #: How many rows further a document is compared with its neighbours.
 REACH = 2
 #: So many sketches at least are common to similar texts.
@@ -280,9 +282,9 @@ def _first_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("text").to_pylist()
-            for part in slices(list(map(len, rows)), STEP_BYTES):
-                hashes, doc = _kmer_sets(rows[part], k)
+            rows = batch.column("text")
+            for part in slices(pc.binary_length(rows).to_pylist(), STEP_BYTES):
+                hashes, doc = _kmer_sets(rows.slice(part.start, part.stop - part.start).to_pylist(), k)
                 sizes, of = np.bincount(doc, minlength=part.stop - part.start), pa.array(doc + part.start)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes.view(np.int64)), batch.column("class").take(of), batch.column("id").take(of),
