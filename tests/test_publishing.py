@@ -148,6 +148,14 @@ def test_items_are_shuffled_once_on_their_way_into_files(spark):
         1: ["a", "b"], 2: ["c"]}
 
 
+def test_more_pages_are_assembled_by_more_tasks_of_the_same_size(spark, monkeypatch):
+    monkeypatch.setattr(P, "PAGES_A_FILE", 1)
+    pages, runs = recorded_runs(spark, (1, 1, "ab"), (2, 2, "c"), (3, 3, "a"), (4, 4, "b"))
+    docs = P.assemble(pages, walks_of(pages), runs).select("run_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.run_id for r in docs) == [1, 2, 3, 4]
+    assert len({r.task for r in docs}) == 4
+
+
 def test_landed_items_that_differ_are_found(spark, scratch, monkeypatch):
     monkeypatch.setattr(P, "work_dir", lambda spark, name: f"{scratch}/{name}")
     for name, table in zip(("api_pages", "fetch_runs"), recorded_runs(spark, (1, 1, "ab"), (2, 2, "ab"), (3, 3, ""))):
