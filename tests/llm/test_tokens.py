@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import tokenizers
 
-from tunegrid.llm import bpe, jobs, token_store
+from tunegrid.llm import bpe, jobs, pieces, token_store
 from tunegrid.llm.pieces import PieceMemo
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,3 +94,12 @@ def test_no_documents_no_tokens(spark, tmp_path):
     token_store.write_token_files(docs, jobs.tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "ids"), 2)
     assert token_store.read_token_files(spark, str(tmp_path / "ids")).count() == 0
     assert bpe.decode_ids(bpe.encode_texts(docs, ranks_file()), ranks_file()).count() == 0
+
+
+def test_character_classes_are_found_in_little_memory():
+    tracemalloc.start()
+    classes = pieces.character_classes(lambda pattern, text: "".join(regex.findall(pattern + "+", text)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [classes[ord(c)] for c in "é7 \n-"] == [pieces.LETTER, pieces.NUMBER, pieces.BLANK, pieces.SPACE, pieces.OTHER]
+    assert peak < 4e6

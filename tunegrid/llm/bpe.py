@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunegrid.llm.bytewords import frees_memory
 from tunegrid.llm.pieces import PieceMemo, character_classes, encode_batches
 
 
@@ -144,6 +145,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     # The vocabulary is a fixed file; the tasks need not find it on their machines.
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _shared_memo(ranks.value)
         for batch in batches:
@@ -164,6 +166,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "ids") -> Data
     """``tokens`` with a column ``decoded``: the bytes its ids stand for."""
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+    @frees_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.full(max(ranks.value.values()) + 1, b"", object)
         for token, rank in ranks.value.items():

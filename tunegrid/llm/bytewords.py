@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -63,3 +65,21 @@ def slices(sizes: Sequence[int], most: int) -> list[slice]:
             first, total = i, 0
         total += size
     return [*found, slice(first, len(sizes))] if len(sizes) else []
+
+
+def text_steps(texts: pa.Array, most: int) -> Iterator[tuple[int, list[str | None]]]:
+    """A column of texts, at most ``most`` bytes at a time, each part with the position of its first text."""
+    for part in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), most):
+        yield part.start, texts.slice(part.start, part.stop - part.start).to_pylist()
+
+
+def frees_memory(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``step`` of a ``mapInArrow``, which gives free memory back to the system when its task ends.
+
+    Python workers wait for later tasks, beside those that run, and would keep it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

@@ -42,7 +42,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegrid.llm.bytewords import join_words, mix, range_hashes, slices
+from tunegrid.llm.bytewords import frees_memory, join_words, mix, range_hashes, slices
 from tunegrid.operators.graph import connected_components
 
 WORDS, SIMILARITY, SKETCHES = 5, 0.8, 16
@@ -174,6 +174,7 @@ def _next_sketches(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch_rows(docs: DataFrame, k: int, sketches: int) -> DataFrame:
+    @frees_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(2).to_pylist(), STEP_BYTES):
@@ -195,6 +196,7 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     A sort deals out rows evenly, however many share a sketch. Only rows on both sides of
     the place where one task ends and the next begins are not paired.
     """
+    @frees_memory
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, none = np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
         for batch in batches:
@@ -238,6 +240,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, similarity: float) ->
     texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint())
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
 
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [similar_texts(a.as_py(), b.as_py(), k, similarity)
@@ -280,6 +283,7 @@ def _first_kmers(texts: DataFrame, k: int, similarity: float) -> DataFrame:
     class has, then the others, rarest first. A text that has too few of the others to be similar
     to any text of another class thus has no row.
     """
+    @frees_memory
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("text")

@@ -26,10 +26,11 @@ SPACE, BLANK, LETTER, NUMBER, OTHER = range(5)
 
 def character_classes(find: Callable[[str, str], str]) -> np.ndarray:
     """Class of every character; ``find(pattern, text)`` gives all characters that match."""
-    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     found = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
-        found[np.frombuffer(find(pattern, every).encode("utf-32-le"), np.uint32)] = kind
+    for first in range(0, 0x110000, 1 << 14):  # all at once would take some 60 MB
+        some = "".join(chr(c) for c in range(first, first + (1 << 14)) if not 0xD800 <= c < 0xE000)
+        for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+            found[np.frombuffer(find(pattern, some).encode("utf-32-le"), np.uint32)] = kind
     found[ord(" ")] = BLANK
     return found
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegrid.llm.bytewords import range_hashes, slices
+from tunegrid.llm.bytewords import frees_memory, range_hashes, text_steps
 
 LABELLERS = ["upper case", "punctuation", "doubled marks", "lone marks", "letters", "repeated words"]
 BUCKETS = 2048
@@ -158,11 +158,11 @@ def _worded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   train_texts: int = TRAIN_TEXTS) -> np.ndarray | None:
     """Weights of the linear scorer; None if no document has words."""
+    @frees_memory
     def ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in slices([len(t) for t in texts], STEP_BYTES):
-                found, n = np.unique(votes(texts[part]), axis=0, return_counts=True)
+            for _, texts in text_steps(batch.column(0), STEP_BYTES):
+                found, n = np.unique(votes(texts), axis=0, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.int32())), pa.array(n)], ["votes", "n"])
 
     worded = _worded(docs, id_col, text_col)
@@ -192,13 +192,14 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def score_quality(docs: DataFrame, weights: np.ndarray | None, id_col: str = "doc_id",
                   text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """All columns of ``docs`` in a struct ``row``, ``score`` (0 to 1), and whether to ``keep`` it."""
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).field(text_col).to_pylist()
-            scores = np.zeros(len(texts))
-            rows = np.array([i for i, t in enumerate(texts) if t and not t.isspace()], np.int64)
-            for part in slices([len(texts[i]) for i in rows], STEP_BYTES):
-                scores[rows[part]] = 0.5 if weights is None else score_texts([texts[i] for i in rows[part]], weights)
+            scores = np.zeros(batch.num_rows)
+            for first, texts in text_steps(batch.column(0).field(text_col), STEP_BYTES):
+                rows = np.array([i for i, t in enumerate(texts) if t and not t.isspace()], np.int64)
+                if len(rows):
+                    scores[first + rows] = 0.5 if weights is None else score_texts([texts[i] for i in rows], weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(scores >= threshold)],
                                              ["row", "score", "keep"])
 
