@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -52,3 +54,22 @@ def test_quality_of_odd_texts(spark):
     assert [r.keep for r in sorted(got, key=lambda r: r.doc_id or 9)] == [False, False, False, True, True, True]
     assert quality.drop_low_quality(docs).columns == docs.columns
     assert quality.classify_quality(docs.where("false")).count() == 0
+
+
+def test_quality_rows_are_packed_without_loss():
+    rows = np.zeros((4, quality.BUCKETS + 1), np.float32)
+    rows[1], rows[2, -1], rows[3, ::7] = 0.25, 0.5, 1 / 3
+    packed = [quality.pack_row(row) for row in rows]
+    assert np.array_equal(quality.unpack_rows(packed, len(rows)), rows)
+    assert len(packed[0]) < 300
+
+
+def test_quality_fit_takes_little_memory_besides_its_rows():
+    rows = np.random.default_rng(0).random((2000, quality.BUCKETS + 1), np.float32)
+    good = (rows[:, 0] > 0.5).astype(float)
+    tracemalloc.start()
+    try:
+        quality.fit_scorer(rows, good, steps=2)
+        assert tracemalloc.get_traced_memory()[1] < rows.nbytes / 2
+    finally:
+        tracemalloc.stop()

@@ -20,7 +20,7 @@ kept; rows are judged one by one, so repeated rows get equal scores.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ LABELLERS = ["upper case", "punctuation", "doubled marks", "lone marks", "letter
 BUCKETS = 2048
 TRAIN_TEXTS = 4000
 STEP_BYTES = 1 << 20
+FIT_ROWS = 64
 GOOD, BAD, ABSTAIN = 1, 0, -1
 #: Texts of fewer words tell the labellers nothing; so many silent bytes temper the score of short ones.
 FEW_WORDS, SILENT_BYTES = 8, 64
@@ -128,15 +129,39 @@ def features(text: str) -> np.ndarray:
     return (found / (len(data) - 3 + SILENT_BYTES)).astype(np.float32)
 
 
+def pack_row(row: np.ndarray) -> bytes:
+    """The values of one row that aren't zero, and a bit for each bucket that tells where they are."""
+    return row[row != 0].tobytes() + np.packbits(row != 0).tobytes()
+
+
+def unpack_rows(packed: Iterable[bytes], count: int) -> np.ndarray:
+    rows, marks = np.zeros((count, BUCKETS + 1), np.float32), BUCKETS // 8 + 1
+    for row, data in zip(rows, packed):
+        filled = np.unpackbits(np.frombuffer(data[-marks:], np.uint8), count=len(row)).view(bool)
+        row[filled] = np.frombuffer(data[:-marks], np.float32)
+    return rows
+
+
 def fit_scorer(rows: np.ndarray, good: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Weights of the buckets, and an intercept, by logistic regression on probabilities."""
+    """Weights of the buckets, and an intercept, by logistic regression on probabilities.
+
+    Only ``FIT_ROWS`` rows at a time are scaled and widened, so the fit needs little memory besides ``rows``.
+    """
     scale = 1 / np.sqrt(rows.mean(0) + 1e-4)
-    inputs = np.column_stack([rows * scale, np.ones(len(rows))]).astype(np.float32)
-    weights, speed = np.zeros(inputs.shape[1], np.float32), 0
-    rate = 4 / np.square(inputs).sum(1).mean()
+    parts = [slice(at, at + FIT_ROWS) for at in range(0, len(rows), FIT_ROWS)]
+
+    def inputs(part: slice) -> np.ndarray:
+        scaled = rows[part] * scale
+        return np.column_stack([scaled, np.ones(len(scaled), np.float32)])
+
+    weights, speed = np.zeros(rows.shape[1] + 1), 0
+    rate = 4 / np.concatenate([np.square(inputs(part)).sum(1) for part in parts]).mean()
     for _ in range(steps):
-        error = good - 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        speed = 0.9 * speed + rate * ((inputs.T @ error) / len(good) - 1e-5 * weights)
+        slope = np.zeros_like(weights)
+        for part in parts:
+            wide = inputs(part).astype(float)
+            slope += (good[part] - 1 / (1 + np.exp(-np.clip(wide @ weights, -30, 30)))) @ wide
+        speed = 0.9 * speed + rate * (slope / len(good) - 1e-5 * weights)
         weights = weights + speed
     return np.append(weights[:-1] * scale, weights[-1]).astype(np.float32)
 
@@ -178,14 +203,14 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             texts = batch.column(0).to_pylist()
             yield pa.RecordBatch.from_arrays([
                 pa.array([good[tuple(votes([t])[0].tolist())] for t in texts], pa.float64()),
-                pa.array([features(t).tobytes() for t in texts], pa.binary())], ["good", "features"])
+                pa.array([pack_row(features(t)) for t in texts], pa.binary())], ["good", "features"])
 
     share = min(1.0, train_texts / counts.sum())
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = worded.where(drawn).select("text").mapInArrow(examples, "good double, features binary").toArrow()
     if not sample.num_rows:
         return None
-    rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, BUCKETS + 1)
+    rows = unpack_rows((packed.as_py() for packed in sample["features"]), sample.num_rows)
     return fit_scorer(rows, sample["good"].to_numpy())
 
 
