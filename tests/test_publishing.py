@@ -17,6 +17,7 @@ from tunegrid.jobs import main
 from tunegrid.plans import publishing as P
 from tunegrid.sinks import publish as snapshots
 from tunegrid.sources.pages import walks_of
+from tunegrid.sources import recorded
 from tunegrid.sources.recorded import fetch_recorded
 
 NOON = dt.datetime(2026, 1, 2, 12, tzinfo=dt.timezone.utc)
@@ -73,6 +74,30 @@ def test_recorded_fetch_follows_links_and_reports_errors(spark, service):
     assert "status 500" in found["gone"][1] and "nowhere: not found" == found["lost"][1]
 
 
+def test_bodies_are_parsed_once_for_both_attempts(spark, service, monkeypatch):
+    parsed, whole_json = [], recorded.whole_json
+    monkeypatch.setattr(recorded, "whole_json", lambda body: parsed.append(body) or whole_json(body))
+    responses = spark.read.parquet(f"{service}/recorded_responses.parquet")
+    fetch_recorded(P.watchlist_playlist_ids(spark, service), responses, NOON)
+    assert len(parsed) == 1
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    answers = recorded.read_answers(responses, [NOON, NOON + dt.timedelta(minutes=5)])
+    assert plan(answers).count("parseJson") == plan(responses.select(whole_json(F.col("body")))).count("parseJson")
+
+
+def test_answers_of_odd_responses(spark):
+    # Made up for this test: missing values, and a response that was recorded twice.
+    rows = [response(1, "a", page("x", then="b")), response(1, "a", page("x", then="b")),
+            response(2, "b", page(then=7)), response(3, "b", None, minute=2), response(4, "c", page(), status=None),
+            response(5, None, page()), (6, "d", None, 200, json.dumps(page())), response(None, "e", page()),
+            response(7, "f", page(), minute=9)]
+    times = [NOON, NOON + dt.timedelta(minutes=5)]
+    answers = recorded.read_answers(spark.createDataFrame(rows, S.RECORDED_RESPONSES), times)
+    first, second = ({r.url: tuple(r)[1:] for r in recorded.answers_at(answers, at).collect()} for at in times)
+    assert first == {"a": (1, "b", None), "b": (2, "7", None), "c": (4, None, None), None: (5, None, None), "e": (None, None, None)}
+    assert second == first | {"b": (3, None, "the body is not one whole JSON value")}
+
+
 def test_each_run_publishes_a_lasting_snapshot_and_cleans_up(spark, service, scratch):
     root = f"{scratch}/out"
     first = P.run_recorded(spark, service, NOON, root)

fetch_watchlist_publish: parse recorded responses once for both attempts

Symptom: each fetch read all recorded responses three times, and chose and parsed the answers anew for the second attempt, which most playlists don't need.
Evidence: on ten times the sf0.1 tables, four stages took most of the time, 31 to 36 s each: they parse JSON bodies, several times over for each use of a field.
Fix: the answers for both attempts are chosen in one scan, and each chosen body is parsed into a column that all later steps use; the second attempt reads only links.
Effect: at 1 GB of input CPU 2231 -> 968 s, shuffle 5.59 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 8.13 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9014 -> 3043 s, shuffle 34.50 -> 28.82 GB, spill 0.00 -> 0.00 GB, read 51.88 -> 48.71 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1892 -> 647 s, shuffle 5.59 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 8.13 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -22,34 +22,47 @@ from tunegrid.sources.landed import whole_json
 FIRST_PAGE = "https://api.example/v1/playlists/{}/tracks?offset=0&limit=100"
 
 
-def answers_at(responses: DataFrame, at: dt.datetime) -> DataFrame:
-    """``(url, response_id, next_url, problem)``: what each URL answers to a request at ``at``.
+def read_answers(responses: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """``(url, recorded_at, response_id, next_url, problem)`` of all responses that requests at ``times`` can get.
 
     ``problem`` says why an answer can't be used: it has another status than 200, or its
     body is not one whole JSON object with an ``items`` array and a ``next`` field.
     """
-    body = whole_json(F.col("body"))
-    link = F.try_variant_get(body, "$.next", "variant")
-    text = F.try_variant_get(link, "$", "string")
+    # Between two times only the latest response of a URL counts, so no other one is parsed.
+    period = sum((F.col("recorded_at") > F.lit(time)).cast("int") for time in times)
+    latest = responses.where(F.col("recorded_at") <= F.lit(max(times))).groupBy(
+        F.col("request_url").alias("url"), period.alias("period")).agg(F.max_by(
+            F.struct("recorded_at", "response_id", "status", "body"), F.struct("recorded_at", "response_id")).alias("r"))
+    # What is used more than once is a column of its own: Spark would parse the body again for each use.
+    parsed = latest.select("url", "r.*").withColumn("body", whole_json(F.col("body"))).withColumn(
+        "link", F.try_variant_get("body", "$.next", "variant")).withColumn(
+        "text", F.try_variant_get("link", "$", "string"))
     problem = (F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status")))
-               .when(body.isNull(), "the body is not one whole JSON value")
-               .when(F.try_variant_get(body, "$.items", "array<variant>").isNull(), "the body has no items array")
-               .when(link.isNull(), "the body has no next field")
-               .when(~F.is_variant_null(link) & text.isNull(), "the link to the next page is not text"))
-    latest = responses.where(F.col("recorded_at") <= F.lit(at)).groupBy("request_url").agg(F.max_by(
-        F.struct("response_id", "status", "body"), F.struct("recorded_at", "response_id")).alias("r"))
-    return latest.select(F.col("request_url").alias("url"), "r.*").select(
-        "url", "response_id", F.when(text != "", text).alias("next_url"), problem.alias("problem"))
+               .when(F.col("body").isNull(), "the body is not one whole JSON value")
+               .when(F.try_variant_get("body", "$.items", "array<variant>").isNull(), "the body has no items array")
+               .when(F.col("link").isNull(), "the body has no next field")
+               .when(~F.is_variant_null("link") & F.col("text").isNull(), "the link to the next page is not text"))
+    return parsed.select("url", "recorded_at", "response_id", F.when(F.col("text") != "", F.col("text")).alias("next_url"),
+                         problem.alias("problem"))
+
+
+def answers_at(answers: DataFrame, at: dt.datetime) -> DataFrame:
+    """``(url, response_id, next_url, problem)``: what each URL answers to a request at ``at``.
+
+    ``answers`` comes from :func:`read_answers` with ``at`` among its times.
+    """
+    return answers.where(F.col("recorded_at") <= F.lit(at)).groupBy("url").agg(F.max_by(
+        F.struct("response_id", "next_url", "problem"), F.struct("recorded_at", "response_id")).alias("r")).select("url", "r.*")
 
 
-def walk_at(playlist_ids: DataFrame, responses: DataFrame, at: dt.datetime,
+def walk_at(playlist_ids: DataFrame, answers: DataFrame, at: dt.datetime,
             first_page: str = FIRST_PAGE) -> tuple[DataFrame, DataFrame]:
-    """Walk every playlist's pages with all requests made at ``at``.
+    """Walk every playlist's pages with all requests made at ``at``, one of the times of ``answers``.
 
     Returns the pages ``(playlist_id, page_no, url, response_id)`` of the playlists without
     an error, and ``(playlist_id, error_message)`` of the others: the first error met.
     """
-    answers = answers_at(responses, at).checkpoint()
+    answers = answers_at(answers, at).checkpoint()
     before, after = first_page.split("{}")
     walks = playlist_ids.select("playlist_id", F.lit(0).alias("page_no"),
                                 F.concat(F.lit(before), "playlist_id", F.lit(after)).alias("url")).checkpoint()
@@ -89,9 +102,11 @@ def fetch_recorded(playlist_ids: DataFrame, responses: DataFrame, at: dt.datetim
     has no pages.
     """
     ids = playlist_ids.select("playlist_id").where("playlist_id IS NOT NULL").distinct().checkpoint()
-    first, failed = walk_at(ids, responses, at)
+    again = at + retry_after
+    answers = read_answers(responses, [at, again]).checkpoint()
+    first, failed = walk_at(ids, answers, at)
     failed = failed.checkpoint()
-    second, given_up = walk_at(failed, responses, at + retry_after)
+    second, given_up = walk_at(failed, answers, again)
     bodies = responses.select("response_id", "body")
     pages = first.unionByName(second).join(bodies, "response_id").select(
         "playlist_id", "page_no", F.col("url").alias("request_url"), "body")
